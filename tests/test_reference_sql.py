@@ -1,0 +1,50 @@
+"""Jobs with reference SQL: Spark result equals the DuckDB result on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+from oracle import assert_same
+
+from verdant import jobs
+from verdant.operators import logs, queue, venue_reports
+
+CASES = {
+    "queue_priority": (jobs.queue_priority, queue.QUEUE_PRIORITY_SQL, None),
+    "city_thresholds": (
+        jobs.city_thresholds, queue.CITY_THRESHOLDS_SQL, ["id", "full_path", "entries", "min_reviews", "venue_cap"]
+    ),
+    "plan_requests": (jobs.plan_requests, queue.PLAN_REQUESTS_SQL, None),
+    "due_cities": (jobs.due_cities, queue.DUE_CITIES_SQL, None),
+    "list_errors": (jobs.list_errors, queue.LIST_ERRORS_SQL, None),
+    "next_cities": (jobs.next_cities, queue.NEXT_CITIES_SQL, None),
+    "assign_batches": (jobs.assign_batches, queue.ASSIGN_BATCHES_SQL, None),
+    "queue_distribution": (jobs.queue_distribution, queue.QUEUE_DISTRIBUTION_SQL, None),
+    "status_share": (jobs.status_share, queue.STATUS_SHARE_SQL, None),
+    "queue_progress": (jobs.queue_progress, queue.QUEUE_PROGRESS_SQL, None),
+    "error_histogram": (jobs.error_histogram, queue.ERROR_HISTOGRAM_SQL, None),
+    "reset_status": (jobs.reset_status, queue.RESET_STATUS_SQL, None),
+    "apply_status_events": (jobs.apply_status_events, queue.APPLY_STATUS_EVENTS_SQL, None),
+    "attach_city": (jobs.attach_city, queue.ATTACH_CITY_SQL, None),
+    "validate_run_logs": (jobs.validate_run_logs, logs.VALIDATE_RUN_LOGS_SQL, None),
+    "top_runs": (jobs.top_runs, logs.TOP_RUNS_SQL, None),
+    "recent_performance": (jobs.recent_performance, logs.RECENT_PERFORMANCE_SQL, None),
+    "plan_retries": (jobs.plan_retries, logs.PLAN_RETRIES_SQL, None),
+    "recent_activity": (jobs.recent_activity, logs.RECENT_ACTIVITY_SQL, None),
+    "top_cities": (jobs.top_cities, venue_reports.TOP_CITIES_SQL, None),
+    "venue_slugs": (jobs.venue_slugs, venue_reports.VENUE_SLUGS_SQL, None),
+    "dashboard": (jobs.dashboard, venue_reports.DASHBOARD_SQL, None),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_job_matches_reference_sql(spark, request, name, which):
+    tables_dir = request.getfixturevalue(which)
+    job, sql, columns = CASES[name]
+    assert_same(job(spark, tables_dir), tables_dir, sql, columns)
+
+
+def test_apply_run_results_matches_reference_sql(spark, sf01, odd, scratch_dir):
+    for i, tables_dir in enumerate((sf01, odd)):
+        df = jobs.apply_run_results(spark, tables_dir, out_dir=f"{scratch_dir}/q{i}")
+        assert_same(df, tables_dir, queue.APPLY_RUN_RESULTS_SQL)

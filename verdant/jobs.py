@@ -3,15 +3,22 @@
 Every function here has the shape ``job(spark, tables_dir, ...) -> DataFrame``
 and is what a scheduler or notebook calls.  The work itself lives in
 ``verdant.operators``, ``verdant.plans`` and ``verdant.streaming`` as pure
-DataFrame functions; this module only wires tables to them.
+DataFrame functions; this module only wires tables to them and, for jobs
+whose purpose includes an output file or table, writes it under ``out_dir``
+(default: a fresh folder inside the session's shared checkpoint folder).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from verdant.operators import cards, pagination, profiles, run_reports
-from verdant.sources import envelopes
+from verdant.operators import logs as log_ops
+from verdant.operators import queue as queue_ops
+from verdant.operators import venue_reports
+from verdant.settings import output_dir
+from verdant.sources import envelopes, sinks
 from verdant.sources.tables import read_table
 
 
@@ -60,3 +67,163 @@ def trim_pagination(spark: SparkSession, tables_dir: str, profile: str = "paged"
 
 def city_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_reports.city_summary(_t(spark, tables_dir, "captures"))
+
+
+# Queue -------------------------------------------------------------------------------
+
+
+def queue_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue_ops.queue_priority(_t(spark, tables_dir, "city_queue"))
+
+
+def city_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue_ops.city_thresholds(_t(spark, tables_dir, "city_queue"))
+
+
+def plan_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue_ops.plan_requests(_t(spark, tables_dir, "city_queue"))
+
+
+def venue_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue_ops.venue_location(_t(spark, tables_dir, "city_queue"))
+
+
+def validate_queue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    checked = queue_ops.validate_queue(_t(spark, tables_dir, "city_queue"))
+    bad = checked.filter(~F.col("valid"))
+    sinks.write_table(bad, output_dir(spark, out_dir, "queue_quarantine"))
+    return checked
+
+
+def search_cities(spark: SparkSession, tables_dir: str, pattern: str = "lake", mode: str = "regex") -> DataFrame:
+    return queue_ops.search_cities(_t(spark, tables_dir, "city_queue"), pattern, mode)
+
+
+def due_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue_ops.due_cities(_t(spark, tables_dir, "city_queue"))
+
+
+def list_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue_ops.list_errors(_t(spark, tables_dir, "city_queue"))
+
+
+def next_cities(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
+    return queue_ops.next_cities(_t(spark, tables_dir, "city_queue"), k)
+
+
+def assign_batches(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    return queue_ops.assign_batches(_t(spark, tables_dir, "city_queue"), n)
+
+
+def queue_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue_ops.queue_distribution(_t(spark, tables_dir, "city_queue"))
+
+
+def status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue_ops.status_share(_t(spark, tables_dir, "city_queue"))
+
+
+def queue_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue_ops.queue_progress(_t(spark, tables_dir, "city_queue"))
+
+
+def error_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue_ops.error_histogram(_t(spark, tables_dir, "city_queue"))
+
+
+def trigger_cities(
+    spark: SparkSession, tables_dir: str, patterns: tuple[str, ...] = ("^north ", "lake"), status: str = "pending"
+) -> DataFrame:
+    return queue_ops.trigger_cities(_t(spark, tables_dir, "city_queue"), list(patterns), status)
+
+
+def reset_status(spark: SparkSession, tables_dir: str, from_status: str = "error", to_status: str = "ready") -> DataFrame:
+    return queue_ops.reset_status(_t(spark, tables_dir, "city_queue"), from_status, to_status)
+
+
+def apply_status_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue_ops.apply_status_events(_t(spark, tables_dir, "status_events"), _t(spark, tables_dir, "city_queue"))
+
+
+def apply_run_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    updated = queue_ops.apply_run_results(_t(spark, tables_dir, "run_logs"), _t(spark, tables_dir, "city_queue"))
+    path = output_dir(spark, out_dir, "queue_file")
+    sinks.write_headed_csv(updated, path, order=["id"])
+    return updated
+
+
+def attach_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue_ops.attach_city(_t(spark, tables_dir, "run_outputs"), _t(spark, tables_dir, "city_queue"))
+
+
+# Run logs ----------------------------------------------------------------------------
+
+
+def validate_run_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_ops.validate_run_logs(_t(spark, tables_dir, "run_logs"))
+
+
+def run_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    alerts = log_ops.run_alerts(_t(spark, tables_dir, "run_logs"))
+    sinks.write_table(alerts, output_dir(spark, out_dir, "alerts"), mode="append")
+    return alerts
+
+
+def top_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_ops.top_runs(_t(spark, tables_dir, "run_logs"))
+
+
+def recent_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_ops.recent_performance(_t(spark, tables_dir, "run_logs"))
+
+
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_ops.session_summary(_t(spark, tables_dir, "run_logs"))
+
+
+def plan_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_ops.plan_retries(_t(spark, tables_dir, "run_logs"))
+
+
+def recent_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_ops.recent_activity(_t(spark, tables_dir, "city_queue"), _t(spark, tables_dir, "run_logs"))
+
+
+# Stored venues -----------------------------------------------------------------------
+
+
+def top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return venue_reports.top_cities(_t(spark, tables_dir, "venues"))
+
+
+def venue_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return venue_reports.venue_slugs(_t(spark, tables_dir, "venues"))
+
+
+def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return venue_reports.approx_rating_quantiles(_t(spark, tables_dir, "venues"))
+
+
+def dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return venue_reports.dashboard(
+        _t(spark, tables_dir, "city_queue"), _t(spark, tables_dir, "venues"), _t(spark, tables_dir, "run_logs")
+    )
+
+
+def export_flat_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    lines = venue_reports.export_flat_lines(_t(spark, tables_dir, "venues"))
+    path = output_dir(spark, out_dir, "venues_flat_csv")
+    sinks.write_text_with_header(lines, "line", venue_reports.FLAT_CSV_HEADER, path, order=["venue_id"])
+    return lines
+
+
+def nest_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return venue_reports.nest_venues(_t(spark, tables_dir, "venues"))
+
+
+def validate_venues_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return venue_reports.validate_venues_strict(_t(spark, tables_dir, "venues"))
+
+
+def select_for_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return venue_reports.select_for_detail(_t(spark, tables_dir, "venues"), _t(spark, tables_dir, "city_queue"))
