@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators import cards, pagination, profiles, run_reports
+from verdant.operators import card_fields, cards, conform, pagination, profiles, run_reports
 from verdant.operators import logs as log_ops
 from verdant.operators import queue as queue_ops
 from verdant.operators import venue_reports
-from verdant.settings import output_dir
+from verdant.settings import checkpointed, output_dir
 from verdant.sources import envelopes, sinks
 from verdant.sources.tables import read_table
 
@@ -227,3 +227,102 @@ def validate_venues_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_for_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return venue_reports.select_for_detail(_t(spark, tables_dir, "venues"), _t(spark, tables_dir, "city_queue"))
+
+
+# Per-card fields, completeness and run reports ----------------------------------------
+
+
+def venue_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_fields.venue_coordinates(_t(spark, tables_dir, "captures"))
+
+
+def venue_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_fields.venue_ratings(_t(spark, tables_dir, "captures"))
+
+
+def venue_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_fields.venue_category(_t(spark, tables_dir, "captures"))
+
+
+def venue_price_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_fields.venue_price_level(_t(spark, tables_dir, "captures"))
+
+
+def venue_hours_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_fields.venue_hours_status(_t(spark, tables_dir, "captures"))
+
+
+def venue_cuisine_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_fields.venue_cuisine_tags(_t(spark, tables_dir, "captures"))
+
+
+def venue_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_fields.venue_phones(_t(spark, tables_dir, "captures"))
+
+
+def venue_image_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_fields.venue_image_variants(_t(spark, tables_dir, "captures"))
+
+
+def listing_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_fields.listing_flags(_t(spark, tables_dir, "captures"))
+
+
+def venue_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_fields.venue_completeness(_t(spark, tables_dir, "captures"))
+
+
+def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_fields.quality_gate(_t(spark, tables_dir, "captures"))
+
+
+def venue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_reports.venue_summary(_t(spark, tables_dir, "captures"))
+
+
+def coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_reports.coverage_report(_t(spark, tables_dir, "captures"))
+
+
+def extraction_success(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_reports.extraction_success(_t(spark, tables_dir, "captures"))
+
+
+def city_preview(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    return run_reports.city_preview(_t(spark, tables_dir, "captures"), n)
+
+
+def export_city_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    docs = run_reports.city_documents(_t(spark, tables_dir, "captures"))
+    path = output_dir(spark, out_dir, "city_documents")
+    docs.select("state", "city", F.col("document").alias("value")).write.partitionBy("state", "city").mode(
+        "errorifexists"
+    ).text(path)
+    return docs.select("run_id", "full_path", "total_restaurants", "venue_ids", "document")
+
+
+def approx_distinct_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_reports.approx_distinct_venues(_t(spark, tables_dir, "captures"))
+
+
+# Conform and validate -----------------------------------------------------------------
+
+
+def conform_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform.conform_venues(_t(spark, tables_dir, "captures"))
+
+
+def validate_venues(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    checked = conform.validate_table_rules(conform.conform_venues(_t(spark, tables_dir, "captures")))
+    base = output_dir(spark, out_dir, "venue_validation")
+    persisted = checkpointed(checked)
+    sinks.write_table(persisted.filter("valid").drop("reasons", "valid"), f"{base}/valid")
+    sinks.write_table(persisted.filter(~F.col("valid")), f"{base}/quarantine")
+    return persisted.select("capture_id", "position", "venue_id", "reasons", "valid")
+
+
+def validate_venues_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    rows = profiles.extract_venues_card(_t(spark, tables_dir, "captures"))
+    checked = rows.withColumn("reasons", conform.model_rule_reasons()).withColumn("valid", F.size("reasons") == 0)
+    sinks.write_table(checked.filter(~F.col("valid")), output_dir(spark, out_dir, "card_quarantine"))
+    return checked.select("capture_id", "position", "id", "reasons", "valid")

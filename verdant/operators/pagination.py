@@ -18,21 +18,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.operators.cards import parse_listing_pages
-from verdant.operators.profiles import PROFILES, venue_array
+from verdant.operators.profiles import PROFILES, Profile, venue_array
 
 # Page caps and continuation rules of the two paging crawlers.
 PAGE_CAP = {"paged": 20, "card": 10}
 FULL_PAGE = 10  # a page with fewer kept rows ends a paged crawl
 
 
-def listing_page_rows(captures: DataFrame, profile: str = "paged") -> DataFrame:
+def listing_page_rows(captures: DataFrame, profile: str | Profile = "paged") -> DataFrame:
     """One row per stored page with its extracted venues as an array.
 
     Columns: capture_id, run_id, full_path, page_number, fetched_at,
     has_next, error, venues (array of field structs), rows.
     """
     pages = parse_listing_pages(captures)
-    venues = venue_array(F.col("elements"), PROFILES[profile])
+    prof = PROFILES[profile] if isinstance(profile, str) else profile
+    venues = venue_array(F.col("elements"), prof)
     return pages.select(
         "capture_id",
         "run_id",
@@ -80,13 +81,14 @@ def trim_pagination(captures: DataFrame, profile: str = "paged") -> DataFrame:
     )
 
 
-def kept_venue_rows(captures: DataFrame, profile: str = "paged") -> DataFrame:
+def kept_venue_rows(captures: DataFrame, profile: str | Profile = "paged") -> DataFrame:
     """Venue rows of kept pages, partitioned by run_id.
 
     Columns: run_id, full_path, capture_id, page_number, fetched_at, the
     profile's fields (position first).
     """
-    marked = mark_kept_pages(listing_page_rows(captures, profile), profile)
+    name = profile if isinstance(profile, str) else profile.name
+    marked = mark_kept_pages(listing_page_rows(captures, profile), name)
     exploded = marked.filter("kept").select(
         "run_id", "full_path", "capture_id", "page_number", "fetched_at", F.explode("venues").alias("v")
     )

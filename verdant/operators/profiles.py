@@ -18,6 +18,7 @@ from verdant.functions.fields import (
     COORD_BASE,
     COORD_PLUS,
     category,
+    clean_phone,
     coordinate_pair,
     first_decimal,
     first_int,
@@ -253,6 +254,16 @@ def rich_fields(card: Column, desc: Column) -> dict[str, Column]:
     }
 
 
+def card_summary_fields(card: Column, desc: Column) -> dict[str, Column]:
+    """Card profile fields plus the cleaned phone link and the open-now signal."""
+    fields = card_fields(card, desc)
+    tel = attr(first(desc, href_starts("tel:")), "href")
+    fields["phone_link_clean"] = clean_phone(F.substr(tel, F.lit(5)))
+    hours = first(desc, tag_is("div", "venue-hours-text"))
+    fields["open_now"] = F.coalesce(F.array_contains(hours["classes"], "text-green-500"), F.lit(False))
+    return fields
+
+
 PAGED = Profile("paged", (LISTING_CARD,), paged_fields, lambda f: nonempty(f["venue_id"]))
 SERVICE = Profile("service", (LISTING_CARD,), service_fields, lambda f: F.lit(True))
 CARD = Profile("card", (ITEM_CARD,), card_fields, lambda f: nonempty(f["id"]) & nonempty(f["name"]))
@@ -260,6 +271,7 @@ LENIENT = Profile("lenient", LENIENT_CARDS, lenient_fields, lambda f: nonempty(f
 RICH = Profile("rich", (LISTING_CARD,), rich_fields, lambda f: F.lit(True))
 
 PROFILES = {p.name: p for p in (PAGED, SERVICE, CARD, LENIENT, RICH)}
+CARD_SUMMARY = Profile("card", (ITEM_CARD,), card_summary_fields, CARD.keep)
 
 
 def _typed(fields: dict[str, Column]) -> list[Column]:
@@ -291,11 +303,11 @@ def venue_array(elements: Column, profile: Profile) -> Column:
     return F.filter(structs, lambda s: profile.keep({n: s[n] for n in names}))
 
 
-def extract_venues(captures: DataFrame, profile: str = "paged") -> DataFrame:
+def extract_venues(captures: DataFrame, profile: str = "paged", keep: list[str] | None = None) -> DataFrame:
     """Venue rows of every decoded listing page under one profile (copies removed)."""
     p = PROFILES[profile]
     pages = parse_listing_pages(captures)
-    keep = ["capture_id", "full_path", "page_number"]
+    keep = keep or ["capture_id", "full_path", "page_number"]
     return extract_rows(pages, p, keep).dropDuplicates(["capture_id", "position"])
 
 

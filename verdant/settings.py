@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The instant that "now" means in every time-relative rule (due cities,
@@ -52,3 +52,14 @@ def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     if out_dir:
         return out_dir.rstrip("/")
     return f"{shared_dir(spark)}/verdant-out/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut lineage through the shared checkpoint folder (reliable, survives executor loss).
+
+    Used where one computed result feeds several writes, so the extraction
+    runs once and a lost executor re-reads the checkpoint instead of
+    recomputing the parse.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
