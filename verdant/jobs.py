@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators import card_fields, cards, conform, pagination, profiles, run_reports
+from verdant.operators import card_fields, cards, conform, merge, pagination, profiles, run_reports
 from verdant.operators import logs as log_ops
 from verdant.operators import queue as queue_ops
 from verdant.operators import venue_reports
+from verdant.plans import crawl
 from verdant.settings import checkpointed, output_dir
 from verdant.sources import envelopes, sinks
 from verdant.sources.tables import read_table
@@ -326,3 +327,37 @@ def validate_venues_model(spark: SparkSession, tables_dir: str, out_dir: str | N
     checked = rows.withColumn("reasons", conform.model_rule_reasons()).withColumn("valid", F.size("reasons") == 0)
     sinks.write_table(checked.filter(~F.col("valid")), output_dir(spark, out_dir, "card_quarantine"))
     return checked.select("capture_id", "position", "id", "reasons", "valid")
+
+
+# Merges and crawl flows ---------------------------------------------------------------
+
+
+def insert_new_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    incoming = merge.incoming_conformed(_t(spark, tables_dir, "captures"))
+    return merge.insert_new(_t(spark, tables_dir, "venues"), incoming)
+
+
+def upsert_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    incoming = merge.incoming_conformed(_t(spark, tables_dir, "captures"))
+    merged = merge.upsert(_t(spark, tables_dir, "venues"), incoming)
+    return merged.select(
+        "venue_id", "name", "type", "rating", "review_count", "address", "latitude", "longitude", "phone",
+        "price_range", "city_path", "scraped_at", "page_number", "created_at", "updated_at",
+    )
+
+
+def diff_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    incoming = merge.incoming_conformed(_t(spark, tables_dir, "captures"))
+    return merge.diff_snapshots(_t(spark, tables_dir, "venues"), incoming)
+
+
+def listing_crawl_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = crawl.Outputs(output_dir(spark, out_dir, "listing_crawl_load"))
+    return crawl.listing_crawl_load(
+        _t(spark, tables_dir, "captures"), _t(spark, tables_dir, "venues"), _t(spark, tables_dir, "city_queue"), out
+    )
+
+
+def service_crawl_insert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = crawl.Outputs(output_dir(spark, out_dir, "service_crawl_insert"))
+    return crawl.service_crawl_insert(_t(spark, tables_dir, "captures"), _t(spark, tables_dir, "venues"), out)

@@ -81,6 +81,20 @@ def trim_pagination(captures: DataFrame, profile: str = "paged") -> DataFrame:
     )
 
 
+def marked_pages(captures: DataFrame, profile: str | Profile = "paged") -> DataFrame:
+    """Page rows with their venue arrays and the ``kept`` flag, partitioned by run_id."""
+    name = profile if isinstance(profile, str) else profile.name
+    return mark_kept_pages(listing_page_rows(captures, profile), name)
+
+
+def kept_rows_of(marked: DataFrame) -> DataFrame:
+    """Venue rows of the kept pages of ``marked_pages`` output."""
+    exploded = marked.filter("kept").select(
+        "run_id", "full_path", "capture_id", "page_number", "fetched_at", F.explode("venues").alias("v")
+    )
+    return exploded.select("run_id", "full_path", "capture_id", "page_number", "fetched_at", "v.*")
+
+
 def kept_venue_rows(captures: DataFrame, profile: str | Profile = "paged") -> DataFrame:
     """Venue rows of kept pages, partitioned by run_id.
 
