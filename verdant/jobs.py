@@ -13,7 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators import card_fields, cards, conform, merge, pagination, profiles, run_reports
+from verdant.operators import (
+    card_fields,
+    cards,
+    catalog,
+    conform,
+    details,
+    markup,
+    merge,
+    pagination,
+    profiles,
+    run_outputs,
+    run_reports,
+    seeds,
+)
 from verdant.operators import logs as log_ops
 from verdant.operators import queue as queue_ops
 from verdant.operators import venue_reports
@@ -361,3 +374,110 @@ def listing_crawl_load(spark: SparkSession, tables_dir: str, out_dir: str | None
 def service_crawl_insert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = crawl.Outputs(output_dir(spark, out_dir, "service_crawl_insert"))
     return crawl.service_crawl_insert(_t(spark, tables_dir, "captures"), _t(spark, tables_dir, "venues"), out)
+
+
+# Catalog from index pages -------------------------------------------------------------
+
+
+def extract_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.extract_states(_t(spark, tables_dir, "index_pages"))
+
+
+def extract_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.extract_cities(_t(spark, tables_dir, "index_pages"))
+
+
+def resolve_city_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.resolve_city_paths(_t(spark, tables_dir, "index_pages"))
+
+
+def catalog_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.catalog_totals(catalog.extract_cities(_t(spark, tables_dir, "index_pages")))
+
+
+def rank_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    index = _t(spark, tables_dir, "index_pages")
+    links = catalog.page_links(catalog.parsed_index_pages(index))
+    states = catalog.states_from_links(links)
+    return catalog.rank_catalog(states, catalog.cities_from_links(links, states))
+
+
+def build_queue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    queue = catalog.build_queue(catalog.extract_cities(_t(spark, tables_dir, "index_pages")))
+    sinks.write_headed_csv(
+        queue.drop("page_id", "link_no"), output_dir(spark, out_dir, "queue_file"), order=["full_path", "url"]
+    )
+    return queue
+
+
+def export_catalog_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    lines = checkpointed(catalog.catalog_lines(catalog.extract_cities(_t(spark, tables_dir, "index_pages"))))
+    sinks.write_headed_csv(lines.drop("line"), output_dir(spark, out_dir, "city_catalog_csv"), order=[])
+    return lines
+
+
+# Markup diagnostics -------------------------------------------------------------------
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markup.stored_pages(
+        _t(spark, tables_dir, "captures"), _t(spark, tables_dir, "index_pages"), _t(spark, tables_dir, "detail_pages")
+    )
+
+
+def profile_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markup.profile_markup(_pages(spark, tables_dir))
+
+
+def class_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markup.class_census(_pages(spark, tables_dir))
+
+
+def match_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markup.match_context(_pages(spark, tables_dir))
+
+
+def profile_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markup.profile_payloads(_t(spark, tables_dir, "captures"))
+
+
+# Detail pages -------------------------------------------------------------------------
+
+
+def extract_json_ld(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return details.extract_json_ld(_t(spark, tables_dir, "detail_pages"))
+
+
+def extract_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return details.extract_details(_t(spark, tables_dir, "detail_pages"), _t(spark, tables_dir, "venues"))
+
+
+def venue_url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cards_df = profiles.extract_venues_card(_t(spark, tables_dir, "captures"))
+    return details.venue_url_filter(_t(spark, tables_dir, "detail_pages"), cards_df)
+
+
+# Run outputs and seeds ----------------------------------------------------------------
+
+
+def run_output_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_outputs.run_output_load(_t(spark, tables_dir, "run_outputs"))
+
+
+def route_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    events = run_outputs.route_results(_t(spark, tables_dir, "run_outputs"))
+    sinks.write_table(events, output_dir(spark, out_dir, "status_events"), mode="append")
+    return events
+
+
+def append_run_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    rows = run_outputs.append_run_log(_t(spark, tables_dir, "run_outputs"), _t(spark, tables_dir, "city_queue"))
+    sinks.write_table(rows.drop("run_id"), output_dir(spark, out_dir, "run_logs"), mode="append")
+    return rows.select(
+        "run_id", "city_path", "city_name", "state_name", "status", "restaurants_found", "pages_scraped",
+        "error_message", "started_at", "completed_at",
+    )
+
+
+def seed_selection(spark: SparkSession, tables_dir: str, mode: str = "all") -> DataFrame:
+    return seeds.seed_selection(_t(spark, tables_dir, "city_configs"), mode)
