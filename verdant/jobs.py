@@ -26,11 +26,12 @@ from verdant.operators import (
     run_outputs,
     run_reports,
     seeds,
+    timeline,
 )
 from verdant.operators import logs as log_ops
 from verdant.operators import queue as queue_ops
 from verdant.operators import venue_reports
-from verdant.plans import crawl
+from verdant.plans import crawl, monitoring, queue_cycles, refresh
 from verdant.settings import checkpointed, output_dir
 from verdant.sources import envelopes, sinks
 from verdant.sources.tables import read_table
@@ -412,7 +413,7 @@ def build_queue(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 def export_catalog_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     lines = checkpointed(catalog.catalog_lines(catalog.extract_cities(_t(spark, tables_dir, "index_pages"))))
-    sinks.write_headed_csv(lines.drop("line"), output_dir(spark, out_dir, "city_catalog_csv"), order=[])
+    sinks.write_headed_csv(lines, output_dir(spark, out_dir, "city_catalog_csv"), order=["line"], drop=["line"])
     return lines
 
 
@@ -481,3 +482,46 @@ def append_run_log(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def seed_selection(spark: SparkSession, tables_dir: str, mode: str = "all") -> DataFrame:
     return seeds.seed_selection(_t(spark, tables_dir, "city_configs"), mode)
+
+
+# Cycles, snapshots and refresh --------------------------------------------------------
+
+
+def scheduling_cycle(spark: SparkSession, tables_dir: str, k: int = 3, out_dir: str | None = None) -> DataFrame:
+    out = crawl.Outputs(output_dir(spark, out_dir, "scheduling_cycle"))
+    return queue_cycles.scheduling_cycle(_t(spark, tables_dir, "city_queue"), out, k)
+
+
+def retry_cycle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = crawl.Outputs(output_dir(spark, out_dir, "retry_cycle"))
+    return queue_cycles.retry_cycle(_t(spark, tables_dir, "run_logs"), _t(spark, tables_dir, "city_queue"), out)
+
+
+def queue_batch_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = crawl.Outputs(output_dir(spark, out_dir, "queue_batch_load"))
+    return queue_cycles.queue_batch_load(_t(spark, tables_dir, "city_queue"), out)
+
+
+def catalog_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = crawl.Outputs(output_dir(spark, out_dir, "catalog_build"))
+    return queue_cycles.catalog_build(_t(spark, tables_dir, "index_pages"), out)
+
+
+def monitoring_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = crawl.Outputs(output_dir(spark, out_dir, "monitoring_snapshot"))
+    return monitoring.monitoring_snapshot(
+        _t(spark, tables_dir, "city_queue"), _t(spark, tables_dir, "venues"), _t(spark, tables_dir, "run_logs"), out
+    )
+
+
+def venue_change_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.venue_change_timeline(_t(spark, tables_dir, "captures"))
+
+
+def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = crawl.Outputs(output_dir(spark, out_dir, "full_refresh"))
+    t = {n: _t(spark, tables_dir, n) for n in
+         ("index_pages", "captures", "venues", "city_queue", "run_logs", "status_events")}
+    return refresh.full_refresh(
+        t["index_pages"], t["captures"], t["venues"], t["city_queue"], t["run_logs"], t["status_events"], out
+    )

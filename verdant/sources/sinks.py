@@ -19,15 +19,20 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return path
 
 
-def write_headed_csv(df: DataFrame, path: str, order: list | None = None) -> str | None:
+def write_headed_csv(
+    df: DataFrame, path: str, order: list | None = None, drop: list[str] | None = None
+) -> str | None:
     """Headed UTF-8 CSV; fields with commas or quotes are quoted and quotes doubled.
 
-    Rows keep ``order`` across part files (range-partitioned sort).  Nothing
-    is written for an empty input.
+    Rows keep ``order`` across part files (range-partitioned sort); columns in
+    ``drop`` serve the order only and are not written.  Nothing is written
+    for an empty input.
     """
     if df.isEmpty():
         return None
     out = df.orderBy(*order) if order else df
+    if drop:
+        out = out.drop(*drop)
     out.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"').option(
         "encoding", "UTF-8"
     ).csv(path)
