@@ -35,6 +35,7 @@ from verdant.plans import crawl, monitoring, queue_cycles, refresh
 from verdant.settings import checkpointed, output_dir
 from verdant.sources import envelopes, sinks
 from verdant.sources.tables import read_table
+from verdant.streaming import capture_ingest, queue_status, run_health
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -525,3 +526,26 @@ def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return refresh.full_refresh(
         t["index_pages"], t["captures"], t["venues"], t["city_queue"], t["run_logs"], t["status_events"], out
     )
+
+
+# Streams ------------------------------------------------------------------------------
+# Each reads its table's file from ``tables_dir`` as a file stream, processes all
+# available input (restartable from the state folder), and returns the final state.
+
+
+def capture_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    state = output_dir(spark, out_dir, "capture_stream")
+    stream = capture_ingest.read_capture_stream(spark, tables_dir, glob="captures.parquet")
+    return capture_ingest.capture_stream_ingest(spark, stream, _t(spark, tables_dir, "venues"), state)
+
+
+def queue_status_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    state = output_dir(spark, out_dir, "queue_status_stream")
+    stream = queue_status.read_event_stream(spark, tables_dir, glob="status_events.parquet")
+    return queue_status.queue_status_stream(spark, stream, _t(spark, tables_dir, "city_queue"), state)
+
+
+def run_health_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    state = output_dir(spark, out_dir, "run_health_stream")
+    stream = run_health.read_log_stream(spark, tables_dir, glob="run_logs.parquet")
+    return run_health.run_health_stream(spark, stream, state)

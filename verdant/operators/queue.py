@@ -350,17 +350,21 @@ FROM city_queue
 """
 
 
-def apply_status_events(events: DataFrame, queue: DataFrame) -> DataFrame:
-    """Fold status events into the queue as the status-update routine would, in (ts, event_id) order.
+def valid_status_events(events: DataFrame) -> DataFrame:
+    """Events whose status is exactly one of the queue statuses (others do nothing)."""
+    return events.filter(F.col("new_status").isin(*QUEUE_STATUSES))
+
 
-    The fold is order-dependent only through "last" values, so it becomes
-    ``max_by`` over (ts, event_id) plus counts - all algebraic, so partial
-    aggregation shrinks a hot city's events before the shuffle, and the
-    result does not depend on arrival order or redelivery.
+def status_aggregates(events: DataFrame) -> DataFrame:
+    """Per path: the fold of its (deduplicated, valid) events, as algebraic aggregates.
+
+    The fold depends on order only through "last" values, so it is
+    ``max_by`` over (ts, event_id) plus counts; partial aggregation absorbs
+    a hot city, and the result does not depend on arrival order.  The same
+    aggregates run as a streaming state.
     """
-    valid = events.dropDuplicates(["event_id"]).filter(F.col("new_status").isin(*QUEUE_STATUSES))
     order = F.struct("ts", "event_id")
-    per_path = valid.groupBy("full_path").agg(
+    return events.groupBy("full_path").agg(
         F.max_by("new_status", order).alias("_status"),
         F.max("ts").alias("_updated"),
         F.max_by("error_msg", F.when(F.col("error_msg").isNotNull(), order)).alias("_error"),
@@ -368,6 +372,10 @@ def apply_status_events(events: DataFrame, queue: DataFrame) -> DataFrame:
         F.max(F.when(F.col("new_status") == "completed", F.col("ts"))).alias("_completed"),
         F.count("*").alias("_applied"),
     )
+
+
+def fold_status_into_queue(queue: DataFrame, per_path: DataFrame) -> DataFrame:
+    """Apply per-path status aggregates to every queue row with that exact path."""
     joined = queue.join(per_path, "full_path", "left")
     applied = F.col("_applied").isNotNull()
     return joined.select(
@@ -382,6 +390,15 @@ def apply_status_events(events: DataFrame, queue: DataFrame) -> DataFrame:
     )
 
 
+def apply_status_events(events: DataFrame, queue: DataFrame) -> DataFrame:
+    """Fold status events into the queue as the status-update routine would, in (ts, event_id) order.
+
+    Redelivered events (same event_id) count once.
+    """
+    per_path = status_aggregates(valid_status_events(events.dropDuplicates(["event_id"])))
+    return fold_status_into_queue(queue, per_path)
+
+
 APPLY_STATUS_EVENTS_SQL = """
 WITH ev AS (
   SELECT DISTINCT event_id, full_path, new_status, error_msg, ts FROM status_events
