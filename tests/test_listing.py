@@ -7,7 +7,7 @@ import json
 from helpers import capture_row, captures_df, card, nested_body, page_html, run_pages
 from pyspark.sql import functions as F
 
-from verdant.functions.html import walk
+from verdant.functions.html import element_text, walk
 from verdant.operators.pagination import trim_pagination
 from verdant.operators.profiles import extract_venues_paged
 from verdant.operators.run_reports import city_summary
@@ -17,23 +17,26 @@ from verdant.sources.tables import read_table
 
 def test_walker_handles_void_unclosed_and_entities():
     html = '<div class="a b"><p>One &amp; <b>two</b><br>three<p>four</div><span>x</span>'
-    els = walk(html)
+    doc = walk(html)
+    els = doc[0]
     div = els[0]
     assert div["tag"] == "div" and div["classes"] == ["a", "b"]
-    assert div["text"] == "One &twothreefour"
+    assert element_text(doc, div) == "One &twothreefour"
+    assert element_text(doc, div, raw=True) == "One & twothreefour"
     assert html[div["start"] : div["end"]] == html[: html.index("</div>") + len("</div>")]
     br = next(e for e in els if e["tag"] == "br")
     assert br["end"] == br["inner_start"]
     span = els[-1]
-    assert span["path"] == [] and span["text"] == "x"
+    assert span["path"] == [] and element_text(doc, span) == "x"
     assert walk(None) is None
 
 
 def test_walker_truncated_document_ends_open_elements():
     html = '<div class="venue-list-item" data-id="7"><h3 class="venue-name">Na'
-    els = walk(html)
+    doc = walk(html)
+    els = doc[0]
     assert els[0]["end"] == len(html)
-    assert els[1]["text"] == "Na"
+    assert element_text(doc, els[1]) == "Na"
 
 
 def test_decode_envelope_shapes(spark):

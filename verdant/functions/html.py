@@ -14,15 +14,20 @@ Element fields:
 ``tag``        lower-case tag name
 ``classes``    class attribute split on white space
 ``attrs``      attribute map (last duplicate wins; value-less attributes are '')
-``text``       text nodes of the element and its descendants, entities decoded,
-               each stripped of white space, empties dropped, joined with ''
-``raw``        the same text nodes joined as they are
+``t0``, ``t1``  the element's text nodes (its own and its descendants') are the
+               page's text nodes ``t0 .. t1-1``; see ``text_of``
 ``path``       ids of the enclosing elements, outermost first
 ``start``      character offset of ``<`` of the start tag
 ``inner_start`` offset just after the start tag
 ``inner_end``  offset of the end tag (or where the element was closed implicitly)
 ``end``        offset just after the end tag
 
+Text nodes are stored once per page, in two arrays next to the elements:
+``pieces`` (as written, entities decoded) and ``stripped`` (each stripped of
+white space).  An element's text - its text nodes stripped, empties dropped,
+joined with '' - is built in Spark only where a rule reads it, so a page's
+text crosses the Python boundary once instead of once per nesting level.
+
 Tree rules: void elements (``br``, ``img``, ...) and ``<x/>`` close at once;
 an end tag closes the nearest open element of that name and every element
 opened inside it; an end tag with no open element of its name is ignored;
@@ -36,7 +41,8 @@ import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     IntegerType,
@@ -60,8 +66,8 @@ ELEMENT = StructType(
         StructField("tag", StringType()),
         StructField("classes", ArrayType(StringType())),
         StructField("attrs", MapType(StringType(), StringType())),
-        StructField("text", StringType()),
-        StructField("raw", StringType()),
+        StructField("t0", IntegerType()),
+        StructField("t1", IntegerType()),
         StructField("path", ArrayType(IntegerType())),
         StructField("start", IntegerType()),
         StructField("inner_start", IntegerType()),
@@ -76,8 +82,8 @@ _ARROW_ELEMENT = pa.struct(
         ("tag", pa.string()),
         ("classes", pa.list_(pa.string())),
         ("attrs", pa.map_(pa.string(), pa.string())),
-        ("text", pa.string()),
-        ("raw", pa.string()),
+        ("t0", pa.int32()),
+        ("t1", pa.int32()),
         ("path", pa.list_(pa.int32())),
         ("start", pa.int32()),
         ("inner_start", pa.int32()),
@@ -157,46 +163,72 @@ class _Walker(HTMLParser):
         size = len(self.html)
         while self.stack:
             self._close(self.stack.pop(), size, size)
-        out = []
-        texts = self.texts
         for e in self.elements:
-            pieces = texts[e.pop("t0") : e.pop("t1")]
-            e["raw"] = "".join(pieces)
-            e["text"] = "".join(p.strip() for p in pieces)
             e["attrs"] = list(e["attrs"].items())
-            out.append(e)
-        return out
+        return self.elements
 
 
-def walk(html: str | None) -> list[dict] | None:
-    """Element table of one document; NULL in, NULL out; a failure gives []."""
+def walk(html: str | None) -> tuple[list[dict], list[str]] | None:
+    """(elements, text nodes) of one document; NULL in, NULL out; a failure gives ([], [])."""
     if html is None:
         return None
     try:
         walker = _Walker(html)
         walker.feed(html)
-        return walker.finish()
+        return walker.finish(), walker.texts
     except Exception:
         # A page the walker cannot read yields no elements; it never fails the job.
-        return []
+        return [], []
+
+
+def element_text(doc: tuple[list[dict], list[str]], element: dict, raw: bool = False) -> str:
+    """Python form of ``text_of`` for one walked element (used by tests and tools)."""
+    pieces = doc[1][element["t0"] : element["t1"]]
+    return "".join(pieces) if raw else "".join(p.strip() for p in pieces)
 
 
 def with_elements(df: DataFrame, html_col: str, out_col: str = "elements") -> DataFrame:
-    """Append the element table of ``html_col`` as ``out_col``.
+    """Append the element table of ``html_col`` as ``out_col``, with the page's text
+    nodes as ``pieces`` and ``stripped``.
 
     Narrow: runs per Arrow batch inside the scan's tasks, no shuffle.  Select
     only the columns later stages need before calling it, so the Python
     worker receives the key columns and the HTML and nothing else.
     """
-    schema = StructType(df.schema.fields + [StructField(out_col, ArrayType(ELEMENT))])
+    texts = ArrayType(StringType())
+    schema = StructType(
+        df.schema.fields
+        + [
+            StructField(out_col, ArrayType(ELEMENT)),
+            StructField("pieces", texts),
+            StructField("stripped", texts),
+        ]
+    )
     names = df.columns
+    text_type = pa.list_(pa.string())
 
     def run(batches):
         for batch in batches:
-            htmls = batch.column(names.index(html_col)).to_pylist()
-            elements = pa.array([walk(h) for h in htmls], type=_ARROW_ELEMENTS)
+            docs = [walk(h) for h in batch.column(names.index(html_col)).to_pylist()]
+            elements = pa.array([d[0] if d else None for d in docs], type=_ARROW_ELEMENTS)
+            pieces = pa.array([d[1] if d else None for d in docs], type=text_type)
+            stripped = pa.array([[p.strip() for p in d[1]] if d else None for d in docs], type=text_type)
             yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [elements], names=names + [out_col]
+                list(batch.columns) + [elements, pieces, stripped],
+                names=names + [out_col, "pieces", "stripped"],
             )
 
     return df.mapInArrow(run, schema)
+
+
+def text_of(element: Column, texts: Column) -> Column:
+    """An element's text from the page's text nodes (``stripped`` or ``pieces``)."""
+    return F.array_join(F.slice(texts, element["t0"] + 1, element["t1"] - element["t0"]), "")
+
+
+def with_texts(elements: Column, stripped: Column, pieces: Column) -> Column:
+    """Elements with ``text`` (stripped pieces joined) and ``raw`` (pieces as written) added."""
+    return F.transform(
+        elements,
+        lambda e: e.withField("text", text_of(e, stripped)).withField("raw", text_of(e, pieces)),
+    )

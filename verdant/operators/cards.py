@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.html import with_elements
+from verdant.functions.html import with_elements, with_texts
 from verdant.functions.select import Pred, attr, has_attr, has_class, tag_is
 from verdant.sources.envelopes import decode_envelopes
 
@@ -58,12 +58,14 @@ def parse_listing_pages(captures: DataFrame) -> DataFrame:
     return with_elements(decoded.select(*PAGE_COLUMNS, "html"), "html")
 
 
-def card_array(elements: Column, *card_sets: Pred) -> Column:
+def card_array(elements: Column, *card_sets: Pred, stripped: Column | None = None, pieces: Column | None = None) -> Column:
     """Cards of a page as ``array<struct<position, id, tag, classes, attrs, start, end, desc>>``.
 
     With several selectors, the first one that matches any element decides
     the page's card set.  ``position`` is 1-based within that set.
     """
+    stripped = F.col("stripped") if stripped is None else stripped
+    pieces = F.col("pieces") if pieces is None else pieces
     candidates = [F.filter(elements, s) for s in card_sets]
     chosen = candidates[-1]
     for cand in reversed(candidates[:-1]):
@@ -78,7 +80,9 @@ def card_array(elements: Column, *card_sets: Pred) -> Column:
             c["attrs"].alias("attrs"),
             c["start"].alias("start"),
             c["end"].alias("end"),
-            F.filter(elements, lambda d: F.array_contains(d["path"], c["id"])).alias("desc"),
+            with_texts(F.filter(elements, lambda d: F.array_contains(d["path"], c["id"])), stripped, pieces).alias(
+                "desc"
+            ),
         )
 
     return F.transform(chosen, card)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.fields import priority
-from verdant.functions.html import with_elements
+from verdant.functions.html import text_of, with_elements
 from verdant.functions.ranking import global_rank
 from verdant.functions.select import attr
 from verdant.operators.cards import spread
@@ -36,7 +36,7 @@ def page_links(parsed: DataFrame) -> DataFrame:
     """One row per ``a`` element: page_id, url, fetched_at, link_no, href, text."""
     anchors = F.filter(F.col("elements"), lambda e: e["tag"] == "a")
     links = parsed.select(
-        "page_id", "url", "fetched_at", F.posexplode(anchors).alias("pos", "a")
+        "page_id", "url", "fetched_at", "stripped", F.posexplode(anchors).alias("pos", "a")
     )
     return links.select(
         "page_id",
@@ -44,7 +44,7 @@ def page_links(parsed: DataFrame) -> DataFrame:
         "fetched_at",
         (F.col("pos") + 1).cast("int").alias("link_no"),
         attr(F.col("a"), "href").alias("href"),
-        F.col("a.text").alias("text"),
+        text_of(F.col("a"), F.col("stripped")).alias("text"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.html import with_elements
+from verdant.functions.html import with_elements, with_texts
 from verdant.functions.select import attr, first, has_class, tag_is, texts
 from verdant.operators.cards import spread
 from verdant.operators.merge import stored_winners
@@ -71,7 +71,9 @@ def extract_json_ld(detail_pages: DataFrame) -> DataFrame:
 def extract_details(detail_pages: DataFrame, venues: DataFrame) -> DataFrame:
     """Per detail page: title, opening hours, amenities, ordering link, reviews and
     owner text, joined to the stored venue by listing id."""
-    parsed = parsed_detail_pages(detail_pages)
+    parsed = parsed_detail_pages(detail_pages).withColumn(
+        "elements", with_texts(F.col("elements"), F.col("stripped"), F.col("pieces"))
+    )
     els = F.col("elements")
 
     def cell(row: Column, cls: str) -> Column:
