@@ -19,3 +19,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
+
+
+def read_headed_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a headed UTF-8 CSV (catalog or queue file) with an explicit schema.
+
+    Quotes are doubled inside quoted fields, as the writers produce them.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("encoding", "UTF-8")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
