@@ -130,3 +130,15 @@ def test_seed_selection_modes(spark):
     assert got == {"Big City": ("u2", True, "east"), "Nowhere Flats": (None, False, None)}
     allc = {r.name: r.region for r in seeds.seed_selection(df, "all").collect()}
     assert allc == {"Akron Falls": "midwest", "Big City": "east"}
+
+
+def test_service_path_resolution(spark):
+    script_page = '<html><script>var cfg = {"path": "north_america/usa/ohio/akron_falls"};</script></html>'
+    other = '<html><script>var x = "north_america";</script></html>'
+    df = spark.createDataFrame(
+        [(1, "https://listings.example/north_america/usa/ohio/akron_falls/", script_page, T),
+         (2, "https://listings.example/north_america/usa/ohio/", other, T)],
+        INDEX_PAGES,
+    )
+    got = {r.page_id: (r.path, r.source) for r in catalog.resolve_city_paths_service(df).collect()}
+    assert got == {1: ("north_america|usa|ohio|akron_falls", "script"), 2: ("north_america|usa|ohio", "url")}

@@ -549,3 +549,7 @@ def run_health_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     state = output_dir(spark, out_dir, "run_health_stream")
     stream = run_health.read_log_stream(spark, tables_dir, glob="run_logs.parquet")
     return run_health.run_health_stream(spark, stream, state)
+
+
+def resolve_city_paths_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.resolve_city_paths_service(_t(spark, tables_dir, "index_pages"))

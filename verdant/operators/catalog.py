@@ -212,3 +212,30 @@ def queue_from_catalog(cities_with_time: DataFrame, site: str = SITE) -> DataFra
         F.lit(0).alias("retry_count"),
         F.concat_ws("_", F.col("r.city_path"), state_key).alias("queue_key"),
     )
+
+
+# A city path quoted in a page script that mentions "path".
+SCRIPT_PATH = r"[\"']([^\"']*north_america[^\"']*)[\"']"
+
+
+def resolve_city_paths_service(index_pages: DataFrame, site: str = SITE) -> DataFrame:
+    """Location path the way the web service reads it: the first quoted
+    ``north_america`` path containing '/' inside a script that mentions "path",
+    else the URL without the site root; '/' written as '|'."""
+    parsed = parsed_index_pages(index_pages)
+    scripts = F.filter(F.col("elements"), lambda e: e["tag"] == "script")
+
+    def candidate(s: Column) -> Column:
+        content = F.substr(F.col("body"), s["inner_start"] + 1, s["inner_end"] - s["inner_start"])
+        found = F.regexp_extract(content, SCRIPT_PATH, 1)
+        usable = F.lower(content).contains("path") & (found != "") & found.contains("/")
+        return F.when(usable, found)
+
+    from_script = F.try_element_at(F.filter(F.transform(scripts, candidate), lambda p: p.isNotNull()), F.lit(1))
+    from_url = F.regexp_replace(F.replace(F.col("url"), F.lit(site + "/"), F.lit("")), r"^/+|/+$", "")
+    path = F.coalesce(from_script, F.when(from_url != "", from_url))
+    return parsed.select(
+        "page_id",
+        F.replace(path, F.lit("/"), F.lit("|")).alias("path"),
+        F.when(from_script.isNotNull(), F.lit("script")).when(path.isNotNull(), F.lit("url")).alias("source"),
+    )

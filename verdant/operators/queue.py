@@ -79,14 +79,24 @@ def page_count(entries: Column) -> Column:
     return F.least(F.lit(MAX_PAGES), F.greatest(F.lit(1), F.ceil(entries / 10))).cast("int")
 
 
-def plan_requests(queue: DataFrame, site: str = SITE) -> DataFrame:
-    """Listing request URLs for every queued city and page up to the page cap."""
+def plan_requests(queue: DataFrame, site: str = SITE, filters: dict[str, str] | None = None) -> DataFrame:
+    """Listing request URLs for every queued city and page up to the page cap.
+
+    ``filters`` adds listing filters as query parameters (already URL-encoded
+    names and values), after the page parameter.
+    """
     cities = queue.filter(F.col("full_path").contains("/"))
     pages = cities.select(
         "id", "full_path", F.explode(F.sequence(F.lit(1), page_count(F.col("entries")))).alias("page")
     )
     base = f"{site}/ajax/views/city/venues/"
-    suffix = F.when(F.col("page") > 1, F.concat(F.lit("?page="), F.col("page").cast("string"))).otherwise(F.lit(""))
+    params = F.array_compact(
+        F.array(
+            F.when(F.col("page") > 1, F.concat(F.lit("page="), F.col("page").cast("string"))),
+            *[F.lit(f"{k}={v}") for k, v in (filters or {}).items()],
+        )
+    )
+    suffix = F.when(F.size(params) > 0, F.concat(F.lit("?"), F.array_join(params, "&"))).otherwise(F.lit(""))
     return pages.select(
         "id",
         "full_path",
@@ -313,13 +323,19 @@ FROM city_queue WHERE trigger_status = 'error' GROUP BY error_message
 """
 
 
-def trigger_cities(queue: DataFrame, patterns: list[str], status: str = "pending") -> DataFrame:
-    """Set ``status`` and zero retries where any pattern is found in the city, ignoring case.
+def trigger_cities(
+    queue: DataFrame, patterns: list[str], status: str = "pending", exact: bool = False
+) -> DataFrame:
+    """Set ``status`` and zero retries where any pattern is found in the city, ignoring case
+    (``exact``: where the city equals a given name, case-sensitive).
 
     Patterns are known when the plan is built, so each is one ``rlike`` in
     the projection: no join, no shuffle.  ``matches`` counts patterns per row.
     """
-    hits = [F.coalesce(F.col("city").rlike("(?iu)" + p), F.lit(False)).cast("int") for p in patterns]
+    if exact:
+        hits = [F.coalesce(F.col("city") == p, F.lit(False)).cast("int") for p in patterns]
+    else:
+        hits = [F.coalesce(F.col("city").rlike("(?iu)" + p), F.lit(False)).cast("int") for p in patterns]
     matches = sum(hits[1:], hits[0]) if hits else F.lit(0)
     return queue.select("id", "city", "trigger_status", "retry_count", matches.cast("int").alias("matches")).select(
         "id",
