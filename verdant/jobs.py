@@ -398,8 +398,7 @@ def catalog_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    index = _t(spark, tables_dir, "index_pages")
-    links = catalog.page_links(catalog.parsed_index_pages(index))
+    links = catalog.catalog_links(_t(spark, tables_dir, "index_pages"))
     states = catalog.states_from_links(links)
     return catalog.rank_catalog(states, catalog.cities_from_links(links, states))
 

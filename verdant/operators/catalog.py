@@ -18,7 +18,7 @@ from verdant.functions.html import text_of, with_elements
 from verdant.functions.ranking import global_rank
 from verdant.functions.select import attr
 from verdant.operators.cards import spread
-from verdant.settings import AS_OF, SITE, ts_lit
+from verdant.settings import AS_OF, SITE, checkpointed, ts_lit
 
 # Link text "Name (n)": the name and its listing count.
 LINK_COUNT = r"^(.+?)\s*\(([0-9]+)\)"
@@ -107,9 +107,14 @@ def cities_from_links(links: DataFrame, states: DataFrame, site: str = SITE) ->
     )
 
 
+def catalog_links(index_pages: DataFrame) -> DataFrame:
+    """Link rows of every index page, checkpointed: states and cities both read them."""
+    return checkpointed(page_links(parsed_index_pages(index_pages)))
+
+
 def extract_cities(index_pages: DataFrame, site: str = SITE, with_fetch_time: bool = False) -> DataFrame:
     """City catalog rows from state index pages, with full paths; no deduplication."""
-    links = page_links(parsed_index_pages(index_pages))
+    links = catalog_links(index_pages)
     cities = cities_from_links(links, states_from_links(links, site), site)
     return cities if with_fetch_time else cities.drop("fetched_at")
 

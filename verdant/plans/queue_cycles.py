@@ -146,8 +146,7 @@ def catalog_build(index_pages: DataFrame, out: Outputs) -> DataFrame:
     The new queue replaces the old one by location: consumers switch to the
     folder this run wrote; nothing existing is deleted.
     """
-    parsed = checkpointed(catalog_ops.parsed_index_pages(index_pages).drop("body"))
-    links = catalog_ops.page_links(parsed)
+    links = catalog_ops.catalog_links(index_pages)
     states = catalog_ops.states_from_links(links)
     cities = catalog_ops.cities_from_links(links, states)
     sinks.write_table(states, out.path("state_catalog"))
