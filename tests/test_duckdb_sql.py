@@ -1,4 +1,4 @@
-"""Jobs with reference SQL: Spark result equals the DuckDB result on the same tables."""
+"""Jobs with a SQL statement of their result: Spark result equals DuckDB running that SQL on the same tables."""
 
 from __future__ import annotations
 
@@ -38,13 +38,13 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_job_matches_reference_sql(spark, request, name, which):
+def test_job_matches_duckdb_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     job, sql, columns = CASES[name]
     assert_same(job(spark, tables_dir), tables_dir, sql, columns)
 
 
-def test_apply_run_results_matches_reference_sql(spark, sf01, odd, scratch_dir):
+def test_apply_run_results_matches_duckdb_sql(spark, sf01, odd, scratch_dir):
     for i, tables_dir in enumerate((sf01, odd)):
         df = jobs.apply_run_results(spark, tables_dir, out_dir=f"{scratch_dir}/q{i}")
         assert_same(df, tables_dir, queue.APPLY_RUN_RESULTS_SQL)

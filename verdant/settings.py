@@ -1,4 +1,4 @@
-"""Shared parameters: the reference instant, the site host, output locations."""
+"""Shared parameters: the as-of instant, the site host, output locations."""
 
 from __future__ import annotations
 
