@@ -226,8 +226,11 @@ def text_of(element: Column, texts: Column) -> Column:
     return F.array_join(F.slice(texts, element["t0"] + 1, element["t1"] - element["t0"]), "")
 
 
-def with_texts(elements: Column, stripped: Column, pieces: Column) -> Column:
-    """Elements with ``text`` (stripped pieces joined) and ``raw`` (pieces as written) added."""
+def with_texts(elements: Column, stripped: Column, pieces: Column | None = None) -> Column:
+    """Elements with ``text`` (stripped pieces joined) and, when ``pieces`` is given,
+    ``raw`` (pieces as written) added."""
+    if pieces is None:
+        return F.transform(elements, lambda e: e.withField("text", text_of(e, stripped)))
     return F.transform(
         elements,
         lambda e: e.withField("text", text_of(e, stripped)).withField("raw", text_of(e, pieces)),

@@ -58,14 +58,14 @@ def parse_listing_pages(captures: DataFrame) -> DataFrame:
     return with_elements(decoded.select(*PAGE_COLUMNS, "html"), "html")
 
 
-def card_array(elements: Column, *card_sets: Pred, stripped: Column | None = None, pieces: Column | None = None) -> Column:
+def card_array(elements: Column, *card_sets: Pred, with_raw: bool = False) -> Column:
     """Cards of a page as ``array<struct<position, id, tag, classes, attrs, start, end, desc>>``.
 
     With several selectors, the first one that matches any element decides
     the page's card set.  ``position`` is 1-based within that set.
     """
-    stripped = F.col("stripped") if stripped is None else stripped
-    pieces = F.col("pieces") if pieces is None else pieces
+    stripped = F.col("stripped")
+    pieces = F.col("pieces") if with_raw else None
     candidates = [F.filter(elements, s) for s in card_sets]
     chosen = candidates[-1]
     for cand in reversed(candidates[:-1]):
@@ -88,11 +88,16 @@ def card_array(elements: Column, *card_sets: Pred, stripped: Column | None = Non
     return F.transform(chosen, card)
 
 
-def explode_card_rows(pages: DataFrame, *card_sets: Pred, keep: list[str] | None = None) -> DataFrame:
-    """One row per card: page columns in ``keep``, ``position``, ``card`` (struct) and ``desc``."""
+def explode_card_rows(
+    pages: DataFrame, *card_sets: Pred, keep: list[str] | None = None, with_raw: bool = False
+) -> DataFrame:
+    """One row per card: page columns in ``keep``, ``position``, ``card`` (struct) and ``desc``
+    (descendants with ``text``; also ``raw`` when ``with_raw``)."""
     keep = keep if keep is not None else ["capture_id"]
     sets = card_sets or (LISTING_CARD,)
-    exploded = pages.select(*keep, "html", F.explode(card_array(F.col("elements"), *sets)).alias("c"))
+    exploded = pages.select(
+        *keep, "html", F.explode(card_array(F.col("elements"), *sets, with_raw=with_raw)).alias("c")
+    )
     return exploded.select(
         *keep,
         F.col("c.position").alias("position"),

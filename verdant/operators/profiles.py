@@ -405,7 +405,7 @@ def extract_venues_lenient(captures: DataFrame) -> DataFrame:
 
 def extract_venues_rendered(captures: DataFrame) -> DataFrame:
     pages = parse_listing_pages(captures)
-    rows = explode_card_rows(pages, *RENDERED_CARDS, keep=["capture_id"])
+    rows = explode_card_rows(pages, *RENDERED_CARDS, keep=["capture_id"], with_raw=True)
     fields = rendered_fields(F.col("card"), F.col("desc"), F.col("position"))
     out = rows.select("capture_id", F.col("position").cast("int").alias("position"), *_typed(fields))
     return out.select("capture_id", "position", "id", "type", "name", "url", "rating", "address").dropDuplicates(
