@@ -111,3 +111,12 @@ def test_title_case_and_slug(spark):
     got = df.select(title_case(F.col("p")).alias("t"), slug(F.col("name"), F.col("vid")).alias("s")).collect()
     assert [r.t for r in got] == ["Winston-Salem", "North Carolina", None]
     assert [r.s for r in got] == ["caf-bar-7", "bar--7", "-two-words--8"]
+
+
+def test_profile_agreement_flags_drift(spark):
+    # made-up markup: the h3 holds an extra badge outside the title link, so the paged name differs
+    drift = card("5", name="Kale Bar").replace("</a></h3>", "</a><b>NEW</b></h3>")
+    df = captures_df(spark, [capture_row(1, "r", 1, nested_body(page_html([card("4"), drift]), False))])
+    rows = _by_pos(card_fields.profile_agreement(df))
+    assert rows[1].names_agree and rows[1].ratings_agree and rows[1].latitudes_agree
+    assert not rows[2].names_agree and rows[2].paged_name == "Kale BarNEW"

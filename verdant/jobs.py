@@ -552,3 +552,7 @@ def run_health_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def resolve_city_paths_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.resolve_city_paths_service(_t(spark, tables_dir, "index_pages"))
+
+
+def profile_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_fields.profile_agreement(_t(spark, tables_dir, "captures"))
