@@ -311,9 +311,7 @@ def city_preview(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
 def export_city_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     docs = run_reports.city_documents(_t(spark, tables_dir, "captures"))
     path = output_dir(spark, out_dir, "city_documents")
-    docs.select("state", "city", F.col("document").alias("value")).write.partitionBy("state", "city").mode(
-        "errorifexists"
-    ).text(path)
+    sinks.write_city_documents(docs, path)
     return docs.select("run_id", "full_path", "total_restaurants", "venue_ids", "document")
 
 

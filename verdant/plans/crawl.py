@@ -117,9 +117,7 @@ def listing_crawl_load(
 
     summary = city_summary_of(marked)
     docs = city_documents_of(marked, as_of)
-    docs.select("state", "city", F.col("document").alias("value")).write.partitionBy("state", "city").text(
-        out.path("city_documents")
-    )
+    sinks.write_city_documents(docs, out.path("city_documents"))
     logs = run_outcomes(marked.select("run_id", "full_path", "page_number", "fetched_at", "capture_id", "error"),
                         summary)
     sinks.write_table(logs.drop("run_id"), out.path("run_logs"), mode="append")

@@ -52,3 +52,15 @@ def write_text_with_header(lines: DataFrame, line_col: str, header: str, path: s
     unioned = body.unionByName(head, allowMissingColumns=True)
     unioned.orderBy(*sort_cols).select("value").write.mode("errorifexists").text(path)
     return path
+
+
+def write_city_documents(docs: DataFrame, path: str) -> str:
+    """JSON documents as text lines under ``state=/city=`` folders.
+
+    The rebalance hint clusters each city's documents into one task (one
+    file per city for ordinary cities) and lets adaptive execution split a
+    hot city's documents over several tasks instead of one.
+    """
+    out = docs.select("state", "city", F.col("document").alias("value")).hint("rebalance", "state", "city")
+    out.write.partitionBy("state", "city").mode("errorifexists").text(path)
+    return path
