@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import html as html_lib
 import json
+import re
 
 from helpers import capture_row, captures_df, card, nested_body, page_html, run_pages
 from pyspark.sql import functions as F
@@ -161,3 +163,58 @@ def test_city_summary_odd_tables(spark, odd):
     got = {r.run_id: (r.total_restaurants, r.pages_scraped, r.with_coordinates) for r in city_summary(captures).collect()}
     want = {k: (v[0], v[1], v[4]) for k, v in _brute_force_summary(spark, captures).items()}
     assert got == want
+
+
+def _decode_in_python(status, body):
+    """The envelope rules, written directly over Python's json module."""
+    if status != 200 or body is None:
+        return "http", None, None
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return "invalid_json", None, None
+    data = doc.get("data") if isinstance(doc, dict) else None
+    success = doc.get("success") if isinstance(doc, dict) else None
+    if isinstance(data, dict):
+        if success is not True:
+            return "unsuccessful", None, None
+        html = data.get("data") if isinstance(data.get("data"), str) else None
+        pag = data.get("paginated")
+        has_next = isinstance(pag, dict) and pag.get("next") is not None
+    elif data is None:
+        return ("unsuccessful" if success is False else "empty_html"), None, None
+    elif isinstance(data, str):
+        html, has_next = data, None
+    else:
+        html, has_next = None, None
+    if html is None or html.strip() == "":
+        return "empty_html", None, None
+    return None, has_next, html
+
+
+def test_decode_matches_python_json_rules(spark, sf01, odd):
+    for tables_dir in (sf01, odd):
+        captures = read_table(spark, tables_dir, "captures")
+        want = {r.capture_id: _decode_in_python(r.http_status, r.body) for r in captures.collect()}
+        got = {r.capture_id: (r.error, r.has_next, r.html) for r in decode_envelopes(captures).collect()}
+        assert got == want
+
+
+_DIV_TAG = re.compile(r"<div\b([^>]*)>", re.IGNORECASE)
+_ATTR = re.compile(r'([\w-]+)\s*=\s*"([^"]*)"')
+
+
+def test_cards_match_a_regex_scan_of_start_tags(spark, sf01):
+    from verdant.operators.cards import explode_cards
+
+    captures = read_table(spark, sf01, "captures")
+    want = set()
+    for r in decode_envelopes(captures).filter("error is null").collect():
+        pos = 0
+        for m in _DIV_TAG.finditer(r.html):
+            attrs = {k.lower(): html_lib.unescape(v) for k, v in _ATTR.findall(m.group(1))}
+            if "venue-list-item" in attrs.get("class", "").split():
+                pos += 1
+                want.add((r.capture_id, pos, attrs.get("data-id"), attrs.get("data-type")))
+    got = {(r.capture_id, r.position, r.data_id, r.data_type) for r in explode_cards(captures).collect()}
+    assert got == want
