@@ -17,6 +17,8 @@ Element fields:
 ``t0``, ``t1``  the element's text nodes (its own and its descendants') are the
                page's text nodes ``t0 .. t1-1``; see ``text_of``
 ``path``       ids of the enclosing elements, outermost first
+``last``       id of the element's last descendant (its own id when it has none);
+               the descendants are exactly the ids ``id+1 .. last``
 ``start``      character offset of ``<`` of the start tag
 ``inner_start`` offset just after the start tag
 ``inner_end``  offset of the end tag (or where the element was closed implicitly)
@@ -69,6 +71,7 @@ ELEMENT = StructType(
         StructField("t0", IntegerType()),
         StructField("t1", IntegerType()),
         StructField("path", ArrayType(IntegerType())),
+        StructField("last", IntegerType()),
         StructField("start", IntegerType()),
         StructField("inner_start", IntegerType()),
         StructField("inner_end", IntegerType()),
@@ -85,6 +88,7 @@ _ARROW_ELEMENT = pa.struct(
         ("t0", pa.int32()),
         ("t1", pa.int32()),
         ("path", pa.list_(pa.int32())),
+        ("last", pa.int32()),
         ("start", pa.int32()),
         ("inner_start", pa.int32()),
         ("inner_end", pa.int32()),
@@ -92,6 +96,7 @@ _ARROW_ELEMENT = pa.struct(
     ]
 )
 _ARROW_ELEMENTS = pa.list_(_ARROW_ELEMENT)
+_PAGES_PER_SLICE = 256
 
 
 class _Walker(HTMLParser):
@@ -130,6 +135,7 @@ class _Walker(HTMLParser):
         element["inner_end"] = inner_end
         element["end"] = end
         element["t1"] = len(self.texts)
+        element["last"] = len(self.elements) - 1
 
     def handle_starttag(self, tag, attrs):
         element = self._open(tag, attrs)
@@ -181,6 +187,11 @@ def walk(html: str | None) -> tuple[list[dict], list[str]] | None:
         return [], []
 
 
+def descendants(elements: Column, element: Column) -> Column:
+    """The element's descendants in document order: a slice, not a scan of the page."""
+    return F.slice(elements, element["id"] + 2, element["last"] - element["id"])
+
+
 def element_text(doc: tuple[list[dict], list[str]], element: dict, raw: bool = False) -> str:
     """Python form of ``text_of`` for one walked element (used by tests and tools)."""
     pieces = doc[1][element["t0"] : element["t1"]]
@@ -207,16 +218,21 @@ def with_elements(df: DataFrame, html_col: str, out_col: str = "elements") -> Da
     names = df.columns
     text_type = pa.list_(pa.string())
 
+    def walk_slice(batch):
+        docs = [walk(h) for h in batch.column(names.index(html_col)).to_pylist()]
+        elements = pa.array([d[0] if d else None for d in docs], type=_ARROW_ELEMENTS)
+        pieces = pa.array([d[1] if d else None for d in docs], type=text_type)
+        stripped = pa.array([[p.strip() for p in d[1]] if d else None for d in docs], type=text_type)
+        return pa.RecordBatch.from_arrays(
+            list(batch.columns) + [elements, pieces, stripped],
+            names=names + [out_col, "pieces", "stripped"],
+        )
+
     def run(batches):
-        for batch in batches:
-            docs = [walk(h) for h in batch.column(names.index(html_col)).to_pylist()]
-            elements = pa.array([d[0] if d else None for d in docs], type=_ARROW_ELEMENTS)
-            pieces = pa.array([d[1] if d else None for d in docs], type=text_type)
-            stripped = pa.array([[p.strip() for p in d[1]] if d else None for d in docs], type=text_type)
-            yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [elements, pieces, stripped],
-                names=names + [out_col, "pieces", "stripped"],
-            )
+        for whole in batches:
+            # walk in slices so a batch of large pages never holds all its element tables at once
+            for offset in range(0, whole.num_rows, _PAGES_PER_SLICE):
+                yield walk_slice(whole.slice(offset, _PAGES_PER_SLICE))
 
     return df.mapInArrow(run, schema)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.html import with_elements, with_texts
+from verdant.functions.html import descendants, with_elements, with_texts
 from verdant.functions.select import Pred, attr, has_attr, has_class, tag_is
 from verdant.sources.envelopes import decode_envelopes
 
@@ -80,9 +80,7 @@ def card_array(elements: Column, *card_sets: Pred, with_raw: bool = False) -> Co
             c["attrs"].alias("attrs"),
             c["start"].alias("start"),
             c["end"].alias("end"),
-            with_texts(F.filter(elements, lambda d: F.array_contains(d["path"], c["id"])), stripped, pieces).alias(
-                "desc"
-            ),
+            with_texts(descendants(elements, c), stripped, pieces).alias("desc"),
         )
 
     return F.transform(chosen, card)
