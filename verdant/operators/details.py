@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.html import with_elements, with_texts
+from verdant.functions.html import descendants, with_elements, with_texts
 from verdant.functions.select import attr, first, has_class, tag_is, texts
 from verdant.operators.cards import spread
 from verdant.operators.merge import stored_winners
@@ -77,7 +77,7 @@ def extract_details(detail_pages: DataFrame, venues: DataFrame) -> DataFrame:
     els = F.col("elements")
 
     def cell(row: Column, cls: str) -> Column:
-        return first(els, lambda d: F.array_contains(d["path"], row["id"]) & F.array_contains(d["classes"], cls))["text"]
+        return first(descendants(els, row), lambda d: F.array_contains(d["classes"], cls))["text"]
 
     rows = F.filter(
         els,
@@ -90,7 +90,7 @@ def extract_details(detail_pages: DataFrame, venues: DataFrame) -> DataFrame:
         review_items,
         lambda r: F.struct(
             cell(r, "review-author").alias("author"),
-            first(els, lambda d: F.array_contains(d["path"], r["id"]) & (d["tag"] == "p"))["text"].alias("text"),
+            first(descendants(els, r), lambda d: d["tag"] == "p")["text"].alias("text"),
         ),
     )
     details = parsed.select(
