@@ -120,3 +120,14 @@ def test_profile_agreement_flags_drift(spark):
     rows = _by_pos(card_fields.profile_agreement(df))
     assert rows[1].names_agree and rows[1].ratings_agree and rows[1].latitudes_agree
     assert not rows[2].names_agree and rows[2].paged_name == "Kale BarNEW"
+
+
+def test_absolute_links_match_urljoin(spark):
+    from urllib.parse import urljoin
+
+    from verdant.operators.profiles import absolute_url
+
+    cases = ["/reviews/a-1", "reviews/a-1", "https://x.example/r", "//cdn.example/x", "", "?page=2", "#top", None]
+    df = spark.createDataFrame([(c,) for c in cases], "h string")
+    got = [r[0] for r in df.select(absolute_url(F.col("h"))).collect()]
+    assert got == [None if c is None else urljoin("https://listings.example", c) for c in cases]

@@ -180,6 +180,8 @@ def absolute_url(href: Column, site: str = SITE) -> Column:
         F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), href)
         .when(href.startswith("//"), F.concat(F.lit(site.split("//")[0]), href))
         .when(href.startswith("/"), F.concat(F.lit(site), href))
+        .when(href == "", F.lit(site))
+        .when(href.startswith("?") | href.startswith("#"), F.concat(F.lit(site), href))
         .when(href.isNotNull(), F.concat(F.lit(site + "/"), href))
     )
 
