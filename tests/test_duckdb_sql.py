@@ -6,7 +6,7 @@ import pytest
 from oracle import assert_same
 
 from verdant import jobs
-from verdant.operators import logs, queue, venue_reports
+from verdant.operators import logs, queue, run_outputs, venue_reports
 
 CASES = {
     "queue_priority": (jobs.queue_priority, queue.QUEUE_PRIORITY_SQL, None),
@@ -33,6 +33,14 @@ CASES = {
     "top_cities": (jobs.top_cities, venue_reports.TOP_CITIES_SQL, None),
     "venue_slugs": (jobs.venue_slugs, venue_reports.VENUE_SLUGS_SQL, None),
     "dashboard": (jobs.dashboard, venue_reports.DASHBOARD_SQL, None),
+    "search_cities": (jobs.search_cities, queue.SEARCH_CITIES_SQL, None),
+    "trigger_cities": (jobs.trigger_cities, queue.TRIGGER_CITIES_SQL, None),
+    "validate_queue": (jobs.validate_queue, queue.VALIDATE_QUEUE_SQL, None),
+    "session_summary": (jobs.session_summary, logs.SESSION_SUMMARY_SQL, None),
+    "route_results": (jobs.route_results, run_outputs.ROUTE_RESULTS_SQL, None),
+    "append_run_log": (jobs.append_run_log, run_outputs.APPEND_RUN_LOG_SQL, None),
+    "scheduling_cycle": (jobs.scheduling_cycle, queue.SCHEDULING_CYCLE_SQL, None),
+    "monitoring_snapshot": (jobs.monitoring_snapshot, venue_reports.DASHBOARD_SQL, None),
 }
 
 

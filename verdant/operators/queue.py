@@ -543,3 +543,57 @@ WITH q AS (
 SELECT o.run_id, o.full_path, q.id AS queue_id, q.city, q.state, q.url
 FROM run_outputs o LEFT JOIN q ON o.full_path = q.full_path
 """
+
+
+SEARCH_CITIES_SQL = """
+SELECT id, state, city, full_path, entries, trigger_status
+FROM city_queue WHERE coalesce(regexp_matches(city, '(?i)lake'), false)
+"""
+
+TRIGGER_CITIES_SQL = """
+WITH m AS (
+  SELECT *, CAST(coalesce(regexp_matches(city, '(?i)^north '), false) AS INTEGER)
+          + CAST(coalesce(regexp_matches(city, '(?i)lake'), false) AS INTEGER) AS matches
+  FROM city_queue
+)
+SELECT id, city, CAST(matches AS INTEGER) AS matches,
+       CASE WHEN matches > 0 THEN 'pending' ELSE trigger_status END AS trigger_status,
+       CAST(CASE WHEN matches > 0 THEN 0 ELSE retry_count END AS INTEGER) AS retry_count
+FROM m
+"""
+
+VALIDATE_QUEUE_SQL = """
+SELECT id, full_path,
+       list_filter([
+         CASE WHEN state IS NULL THEN 'null_state' END,
+         CASE WHEN city IS NULL THEN 'null_city' END,
+         CASE WHEN entries IS NULL THEN 'null_entries' END,
+         CASE WHEN full_path IS NULL THEN 'null_full_path' END,
+         CASE WHEN url IS NULL THEN 'null_url' END,
+         CASE WHEN coalesce(trigger_status IN ('pending', 'running', 'completed', 'error', 'skip'), false)
+              THEN NULL ELSE 'bad_status' END,
+         CASE WHEN coalesce(scrape_priority IN ('high', 'medium', 'low'), false) THEN NULL ELSE 'bad_priority' END,
+         CASE WHEN full_path IS NOT NULL AND count(*) OVER (PARTITION BY full_path) > 1
+              THEN 'duplicate_full_path' END
+       ], lambda x: x IS NOT NULL) AS reasons,
+       len(list_filter([
+         CASE WHEN state IS NULL THEN 1 END, CASE WHEN city IS NULL THEN 1 END,
+         CASE WHEN entries IS NULL THEN 1 END, CASE WHEN full_path IS NULL THEN 1 END,
+         CASE WHEN url IS NULL THEN 1 END,
+         CASE WHEN coalesce(trigger_status IN ('pending', 'running', 'completed', 'error', 'skip'), false)
+              THEN NULL ELSE 1 END,
+         CASE WHEN coalesce(scrape_priority IN ('high', 'medium', 'low'), false) THEN NULL ELSE 1 END,
+         CASE WHEN full_path IS NOT NULL AND count(*) OVER (PARTITION BY full_path) > 1 THEN 1 END
+       ], lambda x: x IS NOT NULL)) = 0 AS valid
+FROM city_queue
+"""
+
+SCHEDULING_CYCLE_SQL = f"""
+WITH claimed AS (
+  SELECT CAST(row_number() OVER (ORDER BY {SCHEDULE_ORDER_SQL}) AS INTEGER) AS rank, id
+  FROM ({DUE_CITIES_SQL}) due
+  QUALIFY rank <= 3
+), plan AS ({PLAN_REQUESTS_SQL})
+SELECT c.rank, p.id, p.full_path, p.page, p.url_plain, p.url_encoded
+FROM plan p JOIN claimed c ON p.id = c.id
+"""

@@ -118,3 +118,43 @@ def append_run_log(outputs: DataFrame, queue: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("workflow_id"),
         F.col("emitted_at").alias("created_at"),
     )
+
+
+# The routing and run-log rules in SQL: the JSON result starts at the first line beginning with '{'.
+ROUTE_RESULTS_SQL = """
+WITH d AS (
+  SELECT run_id, full_path, emitted_at,
+         CASE WHEN json_valid(regexp_extract(stdout, '(?s)(?:^|\\n)(\\{.*)$', 1))
+              THEN CAST(regexp_extract(stdout, '(?s)(?:^|\\n)(\\{.*)$', 1) AS JSON) END AS doc
+  FROM run_outputs
+)
+SELECT run_id, full_path,
+       CASE WHEN coalesce(json_extract(doc, '$.success') = 'true'::JSON, false) THEN 'completed' ELSE 'error' END
+         AS new_status,
+       CASE WHEN coalesce(json_extract(doc, '$.success') = 'true'::JSON, false) THEN NULL
+            ELSE json_extract_string(doc, '$.error') END AS error_msg,
+       emitted_at AS ts
+FROM d
+"""
+
+APPEND_RUN_LOG_SQL = """
+WITH d AS (
+  SELECT run_id, full_path, emitted_at,
+         CASE WHEN json_valid(regexp_extract(stdout, '(?s)(?:^|\\n)(\\{.*)$', 1))
+              THEN CAST(regexp_extract(stdout, '(?s)(?:^|\\n)(\\{.*)$', 1) AS JSON) END AS doc
+  FROM run_outputs
+), q AS (
+  SELECT * FROM city_queue
+  QUALIFY row_number() OVER (PARTITION BY full_path ORDER BY updated_at DESC NULLS LAST, id) = 1
+), r AS (
+  SELECT d.*, coalesce(json_extract(doc, '$.success') = 'true'::JSON, false) AS ok FROM d
+)
+SELECT r.run_id, r.full_path AS city_path, q.city AS city_name, q.state AS state_name,
+       CASE WHEN ok THEN 'completed' ELSE 'error' END AS status,
+       CAST(CASE WHEN ok THEN coalesce(json_array_length(json_extract(doc, '$.restaurants')), 0) ELSE 0 END AS INTEGER)
+         AS restaurants_found,
+       CAST(coalesce(TRY_CAST(json_extract(doc, '$.summary.pages_scraped') AS INTEGER), 0) AS INTEGER) AS pages_scraped,
+       CASE WHEN ok THEN NULL ELSE json_extract_string(doc, '$.error') END AS error_message,
+       r.emitted_at AS started_at, r.emitted_at AS completed_at
+FROM r LEFT JOIN q ON r.full_path = q.full_path
+"""
