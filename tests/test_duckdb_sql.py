@@ -7,6 +7,7 @@ from oracle import assert_same
 
 from verdant import jobs
 from verdant.operators import logs, queue, run_outputs, venue_reports
+from verdant.plans import queue_cycles
 
 CASES = {
     "queue_priority": (jobs.queue_priority, queue.QUEUE_PRIORITY_SQL, None),
@@ -41,6 +42,8 @@ CASES = {
     "append_run_log": (jobs.append_run_log, run_outputs.APPEND_RUN_LOG_SQL, None),
     "scheduling_cycle": (jobs.scheduling_cycle, queue.SCHEDULING_CYCLE_SQL, None),
     "monitoring_snapshot": (jobs.monitoring_snapshot, venue_reports.DASHBOARD_SQL, None),
+    "export_flat_csv": (jobs.export_flat_csv, venue_reports.EXPORT_FLAT_LINES_SQL, None),
+    "retry_cycle": (jobs.retry_cycle, queue_cycles.RETRY_CYCLE_SQL, None),
 }
 
 

@@ -337,3 +337,25 @@ def select_for_detail(venues: DataFrame, queue: DataFrame, min_rating: float = 4
     return joined.select(
         "venue_id", "name", "city_path", "city_entries", "rating", "missing", reason.alias("reason")
     )
+
+
+# The flat export line in SQL (numbers without trailing zeros; empty when NULL or zero).
+EXPORT_FLAT_LINES_SQL = """
+WITH v AS (
+  SELECT *,
+    CASE WHEN rating IS NULL OR rating = 0 THEN ''
+         ELSE regexp_replace(regexp_replace(CAST(rating AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '') END AS r,
+    CASE WHEN review_count IS NULL OR review_count = 0 THEN '' ELSE CAST(review_count AS VARCHAR) END AS n,
+    CASE WHEN latitude IS NULL OR latitude = 0 THEN ''
+         ELSE regexp_replace(regexp_replace(CAST(latitude AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '') END AS la,
+    CASE WHEN longitude IS NULL OR longitude = 0 THEN ''
+         ELSE regexp_replace(regexp_replace(CAST(longitude AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '') END AS lo
+  FROM venues
+)
+SELECT venue_id,
+       concat_ws(',', coalesce(venue_id, ''), '"' || replace(coalesce(name, ''), '"', '""') || '"', coalesce(type, ''),
+                 r, n, coalesce(price_range, ''), la, lo,
+                 '"' || replace(coalesce(address, ''), '"', '""') || '"', coalesce(phone, ''), '""',
+                 '"' || coalesce(array_to_string(features, ', '), '') || '"', 'false', 'false', '') AS line
+FROM v
+"""

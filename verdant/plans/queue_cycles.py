@@ -155,3 +155,32 @@ def catalog_build(index_pages: DataFrame, out: Outputs) -> DataFrame:
     queue = catalog_ops.queue_from_catalog(cities)
     sinks.write_table(queue, out.path("queue"))
     return queue
+
+
+RETRY_CYCLE_SQL = """
+WITH e AS (
+  SELECT id, city_path, started_at, completed_at,
+         CASE WHEN lower(error_message) LIKE '%timed out%' OR lower(error_message) LIKE '%connection%'
+                   OR lower(error_message) LIKE '%reset%' THEN 'network'
+              WHEN lower(error_message) LIKE '%429%' THEN 'rate_limit'
+              WHEN lower(error_message) LIKE '%http 5%' THEN 'server'
+              ELSE 'other' END AS category,
+         row_number() OVER (PARTITION BY city_path ORDER BY started_at ASC NULLS FIRST, id) AS attempt
+  FROM run_logs WHERE status = 'error'
+), p AS (
+  SELECT *, NOT (category IN ('network', 'rate_limit', 'server')) OR attempt >= 3 AS give_up,
+         coalesce(completed_at, started_at) + to_milliseconds(CAST(1000 * pow(2, attempt - 1) AS BIGINT)) AS nxt
+  FROM e
+), latest AS (
+  SELECT * FROM p
+  QUALIFY row_number() OVER (PARTITION BY city_path ORDER BY attempt DESC, started_at DESC NULLS LAST, id DESC) = 1
+), due AS (
+  SELECT * FROM latest l
+  WHERE NOT give_up AND nxt <= TIMESTAMPTZ '2024-01-31 00:00:00+00'
+    AND NOT EXISTS (SELECT 1 FROM run_logs c WHERE c.status = 'completed' AND c.city_path = l.city_path
+                    AND c.started_at > l.started_at)
+)
+SELECT q.id, q.full_path, 'pending' AS trigger_status, q.error_message, q.retry_count,
+       CAST(d.attempt AS INTEGER) AS attempt, d.nxt AS next_attempt_at
+FROM city_queue q JOIN due d ON q.full_path = d.city_path
+"""
