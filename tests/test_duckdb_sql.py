@@ -44,6 +44,7 @@ CASES = {
     "monitoring_snapshot": (jobs.monitoring_snapshot, venue_reports.DASHBOARD_SQL, None),
     "export_flat_csv": (jobs.export_flat_csv, venue_reports.EXPORT_FLAT_LINES_SQL, None),
     "retry_cycle": (jobs.retry_cycle, queue_cycles.RETRY_CYCLE_SQL, None),
+    "run_output_load": (jobs.run_output_load, run_outputs.RUN_OUTPUT_LOAD_SQL, None),
 }
 
 

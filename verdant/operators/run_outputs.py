@@ -158,3 +158,37 @@ SELECT r.run_id, r.full_path AS city_path, q.city AS city_name, q.state AS state
        r.emitted_at AS started_at, r.emitted_at AS completed_at
 FROM r LEFT JOIN q ON r.full_path = q.full_path
 """
+
+RUN_OUTPUT_LOAD_SQL = """
+WITH d AS (
+  SELECT run_id, full_path,
+         CASE WHEN json_valid(x) THEN CAST(x AS JSON) END AS doc
+  FROM (SELECT *, regexp_extract(stdout, '(?s)(?:^|\\n)(\\{.*)$', 1) AS x FROM run_outputs) s
+), h AS (
+  SELECT run_id, full_path,
+         TRY_CAST(json_extract(doc, '$.success') AS BOOLEAN) AS run_success,
+         TRY_CAST(json_extract(doc, '$.summary.pages_scraped') AS INTEGER) AS pages_scraped,
+         json_extract_string(doc, '$.error') AS error,
+         doc IS NULL AS parse_error,
+         CASE WHEN json_type(json_extract(doc, '$.restaurants')) = 'ARRAY'
+              THEN json_extract(doc, '$.restaurants[*]') END AS items
+  FROM d
+), e AS (
+  SELECT h.*, i.r, i.pos
+  FROM h LEFT JOIN LATERAL (SELECT unnest(items) AS r, generate_subscripts(items, 1) AS pos) i ON true
+)
+SELECT run_id, full_path, run_success, pages_scraped, error, parse_error,
+       CAST(pos AS INTEGER) AS position,
+       json_extract_string(r, '$.venue_id') AS venue_id,
+       json_extract_string(r, '$.name') AS name,
+       json_extract_string(r, '$.type') AS type,
+       TRY_CAST(json_extract(r, '$.rating') AS DOUBLE) AS rating,
+       TRY_CAST(json_extract(r, '$.review_count') AS INTEGER) AS review_count,
+       json_extract_string(r, '$.price_range') AS price_range,
+       TRY_CAST(json_extract(r, '$.cuisine_tags') AS VARCHAR[]) AS cuisine_tags,
+       TRY_CAST(json_extract(r, '$.page_number') AS INTEGER) AS page_number,
+       CASE WHEN regexp_matches(json_extract_string(r, '$.scraped_at'), '(Z|[+-][0-9]{2}:?[0-9]{2})$')
+            THEN TRY_CAST(json_extract_string(r, '$.scraped_at') AS TIMESTAMPTZ)
+            ELSE TRY_CAST(json_extract_string(r, '$.scraped_at') || 'Z' AS TIMESTAMPTZ) END AS scraped_at
+FROM e
+"""
