@@ -8,6 +8,7 @@ from oracle import assert_same
 from verdant import jobs
 from verdant.operators import logs, queue, run_outputs, venue_reports
 from verdant.plans import queue_cycles
+from verdant.sources import envelopes
 
 CASES = {
     "queue_priority": (jobs.queue_priority, queue.QUEUE_PRIORITY_SQL, None),
@@ -45,6 +46,7 @@ CASES = {
     "export_flat_csv": (jobs.export_flat_csv, venue_reports.EXPORT_FLAT_LINES_SQL, None),
     "retry_cycle": (jobs.retry_cycle, queue_cycles.RETRY_CYCLE_SQL, None),
     "run_output_load": (jobs.run_output_load, run_outputs.RUN_OUTPUT_LOAD_SQL, None),
+    "decode_envelopes": (jobs.decode_envelopes, envelopes.DECODE_ENVELOPES_SQL, None),
 }
 
 

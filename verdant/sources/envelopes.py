@@ -90,3 +90,40 @@ def decode_envelopes(captures: DataFrame) -> DataFrame:
 def distinct_pages(decoded: DataFrame) -> DataFrame:
     """One row per capture_id: repeated deliveries of a capture are identical rows."""
     return decoded.dropDuplicates(["capture_id"])
+
+
+# The decoding rules in SQL, for checking this module's result with another engine.
+DECODE_ENVELOPES_SQL = """
+WITH c AS (
+  SELECT DISTINCT ON (capture_id) * FROM captures ORDER BY capture_id
+), p AS (
+  SELECT *, (http_status IS NULL OR http_status <> 200 OR body IS NULL) AS bad_http,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN CAST(body AS JSON) END AS j
+  FROM c
+), q AS (
+  SELECT *, json_type(j, '$.data') AS dt, json_type(j, '$.success') AS st, json_extract(j, '$.success') AS sv
+  FROM p
+), r AS (
+  SELECT *,
+         CASE WHEN dt = 'OBJECT' THEN CASE WHEN json_type(j, '$.data.data') = 'VARCHAR'
+                                           THEN json_extract_string(j, '$.data.data') END
+              WHEN dt = 'VARCHAR' THEN json_extract_string(j, '$.data') END AS h,
+         coalesce(st = 'BOOLEAN' AND sv = 'true'::JSON, false) AS ok,
+         coalesce(st = 'BOOLEAN' AND sv = 'false'::JSON, false) AS failed
+  FROM q
+), t AS (
+  SELECT *,
+         CASE WHEN bad_http THEN 'http'
+              WHEN j IS NULL THEN 'invalid_json'
+              WHEN dt = 'OBJECT' AND NOT ok THEN 'unsuccessful'
+              WHEN dt IS NULL OR dt = 'NULL' THEN CASE WHEN failed THEN 'unsuccessful' ELSE 'empty_html' END
+              WHEN h IS NULL OR regexp_matches(h, '^\\s*$') THEN 'empty_html' END AS err
+  FROM r
+)
+SELECT capture_id, run_id, full_path, page_number, fetched_at,
+       CASE WHEN err IS NULL THEN h END AS html,
+       CASE WHEN err IS NULL AND dt = 'OBJECT'
+            THEN coalesce(json_type(j, '$.data.paginated.next') <> 'NULL', false) END AS has_next,
+       err AS error
+FROM t
+"""
