@@ -108,21 +108,21 @@ def listing_crawl_load(
         "fetched_at", "scraped_at"
     )
     type_ok = F.coalesce(F.col("type").isin(*VENUE_TYPES), F.lit(False))
-    sinks.write_table(
-        kept.filter(~type_ok).withColumn("reasons", F.array(F.lit("bad_type"))), out.path("quarantine")
-    )
+    quarantine = kept.filter(~type_ok).withColumn("reasons", F.array(F.lit("bad_type")))
     winners = pick_per_key(kept.filter(type_ok), "venue_id", INCOMING_ORDER, latest=True)
     merged = merge_listing_winners(stored_winners(venues), winners, as_of)
-    sinks.write_table(merged, out.path("venues"))
-
     summary = city_summary_of(marked)
     docs = city_documents_of(marked, as_of)
-    sinks.write_city_documents(docs, out.path("city_documents"))
     logs = run_outcomes(marked.select("run_id", "full_path", "page_number", "fetched_at", "capture_id", "error"),
                         summary)
-    sinks.write_table(logs.drop("run_id"), out.path("run_logs"), mode="append")
     updated_queue = queue_ops.apply_run_results(logs, queue)
-    sinks.write_headed_csv(updated_queue, out.path("queue"), order=["id"])
+    sinks.write_concurrently(
+        lambda: sinks.write_table(quarantine, out.path("quarantine")),
+        lambda: sinks.write_table(merged, out.path("venues")),
+        lambda: sinks.write_city_documents(docs, out.path("city_documents")),
+        lambda: sinks.write_table(logs.drop("run_id"), out.path("run_logs"), mode="append"),
+        lambda: sinks.write_headed_csv(updated_queue, out.path("queue"), order=["id"]),
+    )
     return merged.sparkSession.read.parquet(out.path("venues"))
 
 
@@ -183,7 +183,6 @@ def service_crawl_insert(
 ) -> DataFrame:
     """First listing pages -> service rows -> validated -> inserted where new; existing rows win."""
     incoming = checkpointed(service_incoming(captures, as_of))
-    sinks.write_table(incoming.filter(~F.col("valid")), out.path("quarantine"))
     first_seen = pick_per_key(
         incoming.filter("valid"), "venue_id", ["scraped_at", "position", "capture_id"], latest=False
     )
@@ -199,7 +198,6 @@ def service_crawl_insert(
         F.lit(True).alias("is_new"),
     )
     result = stored_part.unionByName(new_part)
-    sinks.write_table(result, out.path("venues"))
 
     first_pages = decode_envelopes(captures.filter(F.col("page_number") == 1))
     found = incoming.groupBy(F.col("capture_id")).agg(F.count_if("valid").alias("n"))
@@ -215,7 +213,11 @@ def service_crawl_insert(
         F.col("error_message").alias("error_msg"),
         F.col("completed_at").alias("ts"),
     )
-    sinks.write_table(events, out.path("status_events"), mode="append")
-    sinks.write_table(logs.drop("run_id"), out.path("run_logs"), mode="append")
-    sinks.write_table(run_alerts(logs), out.path("alerts"), mode="append")
+    sinks.write_concurrently(
+        lambda: sinks.write_table(incoming.filter(~F.col("valid")), out.path("quarantine")),
+        lambda: sinks.write_table(result, out.path("venues")),
+        lambda: sinks.write_table(events, out.path("status_events"), mode="append"),
+        lambda: sinks.write_table(logs.drop("run_id"), out.path("run_logs"), mode="append"),
+        lambda: sinks.write_table(run_alerts(logs), out.path("alerts"), mode="append"),
+    )
     return result.sparkSession.read.parquet(out.path("venues"))

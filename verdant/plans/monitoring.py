@@ -32,6 +32,7 @@ def monitoring_snapshot(
         "top_runs": log_ops.top_runs(logs),
         "top_cities": venue_reports.top_cities(venues),
     }
-    for name, df in reports.items():
-        sinks.write_table(df, out.path(name))
+    sinks.write_concurrently(
+        *[lambda name=name, df=df: sinks.write_table(df, out.path(name)) for name, df in reports.items()]
+    )
     return venue_reports.dashboard(queue, venues, logs, as_of)

@@ -6,6 +6,9 @@ jobs that need a fresh location take a new one under the shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +67,14 @@ def write_city_documents(docs: DataFrame, path: str) -> str:
     out = docs.select("state", "city", F.col("document").alias("value")).hint("rebalance", "state", "city")
     out.write.partitionBy("state", "city").mode("errorifexists").text(path)
     return path
+
+
+def write_concurrently(*writes: Callable[[], object]) -> list[object]:
+    """Run independent writes as concurrent Spark jobs and wait for all of them.
+
+    Each callable starts one write; Spark schedules their stages side by side,
+    so small outputs do not wait for large ones.  The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+        return [f.result() for f in futures]
