@@ -330,8 +330,10 @@ def validate_venues(spark: SparkSession, tables_dir: str, out_dir: str | None =
     checked = conform.validate_table_rules(conform.conform_venues(_t(spark, tables_dir, "captures")))
     base = output_dir(spark, out_dir, "venue_validation")
     persisted = checkpointed(checked)
-    sinks.write_table(persisted.filter("valid").drop("reasons", "valid"), f"{base}/valid")
-    sinks.write_table(persisted.filter(~F.col("valid")), f"{base}/quarantine")
+    sinks.write_concurrently(
+        lambda: sinks.write_table(persisted.filter("valid").drop("reasons", "valid"), f"{base}/valid"),
+        lambda: sinks.write_table(persisted.filter(~F.col("valid")), f"{base}/quarantine"),
+    )
     return persisted.select("capture_id", "position", "venue_id", "reasons", "valid")
 
 
