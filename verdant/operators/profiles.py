@@ -35,7 +35,6 @@ from verdant.functions.select import (
     attr_equals,
     first,
     first_match,
-    has_attr,
     has_class,
     href_contains,
     href_starts,
