@@ -82,9 +82,9 @@ def cities_from_links(links: DataFrame, states: DataFrame, site: str = SITE) ->
     """City rows from state pages: links one level under the page's own state."""
     page_path = F.regexp_replace(F.coalesce(F.try_parse_url(F.col("url"), F.lit("PATH")), F.lit("")), r"^/+|/+$", "")
     page_state = F.regexp_extract(page_path, r"^north_america/usa/([^/]+)$", 1)
-    first_state = states.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("state_path").orderBy("page_id", "link_no"))
-    ).filter("_rn = 1").select("state_path", F.col("state").alias("page_state_name"))
+    first_state = states.groupBy("state_path").agg(
+        F.min_by("state", F.struct("page_id", "link_no")).alias("page_state_name")
+    )
     tagged = links.withColumn("page_state_path", page_state)
     on_state_pages = tagged.join(
         first_state, tagged["page_state_path"] == first_state["state_path"], "inner"

@@ -134,8 +134,15 @@ def venue_location(queue: DataFrame) -> DataFrame:
 
 
 def validate_queue(queue: DataFrame) -> DataFrame:
-    """Reasons each queue row breaks the queue table's rules; valid when none."""
-    dup = Window.partitionBy("full_path")
+    """Reasons each queue row breaks the queue table's rules; valid when none.
+
+    Repeated paths are found with a partially aggregated count per path joined
+    back, so a path repeated in a large share of rows never lands in one task.
+    """
+    repeated = queue.filter(F.col("full_path").isNotNull()).groupBy("full_path").agg(
+        (F.count("*") > 1).alias("_repeated")
+    )
+    queue = queue.join(repeated, "full_path", "left")
     checks = [
         F.when(F.col("state").isNull(), F.lit("null_state")),
         F.when(F.col("city").isNull(), F.lit("null_city")),
@@ -144,7 +151,7 @@ def validate_queue(queue: DataFrame) -> DataFrame:
         F.when(F.col("url").isNull(), F.lit("null_url")),
         F.when(~F.coalesce(F.col("trigger_status").isin(*QUEUE_STATUSES), F.lit(False)), F.lit("bad_status")),
         F.when(~F.coalesce(F.col("scrape_priority").isin(*PRIORITIES), F.lit(False)), F.lit("bad_priority")),
-        F.when(F.col("full_path").isNotNull() & (F.count("*").over(dup) > 1), F.lit("duplicate_full_path")),
+        F.when(F.coalesce(F.col("_repeated"), F.lit(False)), F.lit("duplicate_full_path")),
     ]
     reasons = F.array_compact(F.array(*checks))
     return queue.select("id", "full_path", reasons.alias("reasons")).withColumn(
@@ -520,9 +527,15 @@ FROM city_queue q LEFT JOIN a ON q.full_path = a.full_path LEFT JOIN b ON q.full
 
 
 def latest_queue_row(queue: DataFrame) -> DataFrame:
-    """One queue row per full_path: latest updated_at, then smallest id."""
-    w = Window.partitionBy("full_path").orderBy(F.col("updated_at").desc_nulls_last(), F.col("id"))
-    return queue.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    """One queue row per full_path: latest updated_at (NULL last), then smallest id.
+
+    A partially aggregated ``min_by`` rather than a window, so repeated paths
+    are reduced on the map side.
+    """
+    others = [c for c in queue.columns if c != "full_path"]
+    order = F.struct(F.col("updated_at").isNull(), -F.unix_micros(F.col("updated_at")), F.col("id"))
+    best = queue.groupBy("full_path").agg(F.min_by(F.struct(*others), order).alias("_r"))
+    return best.select("full_path", *[F.col(f"_r.{c}").alias(c) for c in others]).select(*queue.columns)
 
 
 def attach_city(outputs: DataFrame, queue: DataFrame) -> DataFrame:

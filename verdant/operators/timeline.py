@@ -1,8 +1,9 @@
 """Venue change timeline across successive runs of each city.
 
-Observations are the kept paged rows of every run.  Per venue, consecutive
-observations are compared with ``lag`` over a window partitioned by
-venue_id (a venue's history is bounded by its city's runs).  Disappearance
+Observations are the kept paged rows of every run.  Each venue's
+observations are numbered in run order with a distributed rank and joined to
+their predecessor on (venue_id, number), so no venue's whole history has to
+sit in one task.  Disappearance
 compares each run of a city with that city's next complete run: a run is
 complete when its crawl ended on a short page, so a crawl cut short by a
 failure never reports venues as gone.
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdant.functions.ranking import rank_within
 from verdant.operators.pagination import FULL_PAGE, kept_rows_of, marked_pages
 from verdant.settings import checkpointed
 
@@ -29,11 +31,12 @@ def venue_change_timeline(captures: DataFrame) -> DataFrame:
         F.min_by(F.struct("rating", "review_count", "price_range", "name", "fetched_at"),
                  F.struct("page_number", "position")).alias("o")
     ).join(runs, "run_id")
-    obs = checkpointed(obs)
-    per_venue = Window.partitionBy("venue_id").orderBy("run_started", "run_id")
-    seq = obs.select(
-        "venue_id", "run_id", "full_path", "run_started", "o.*",
-        F.lag("o").over(per_venue).alias("prev"),
+    obs = checkpointed(rank_within(obs, "venue_id", [F.col("run_started"), F.col("run_id")], name="seq"))
+    # the previous observation of a venue is the row with the same venue and seq - 1: an
+    # equi-join on (venue_id, seq), so a venue seen in very many runs spreads over many keys
+    previous = obs.select("venue_id", (F.col("seq") + 1).alias("seq"), F.col("o").alias("prev"))
+    seq = obs.join(previous, ["venue_id", "seq"], "left").select(
+        "venue_id", "run_id", "full_path", "run_started", "o.*", "prev"
     )
 
     def event(kind, cond, old, new):
