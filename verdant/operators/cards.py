@@ -30,14 +30,19 @@ RENDERED_CARDS = (
 PAGE_COLUMNS = ["capture_id", "run_id", "full_path", "page_number", "fetched_at", "has_next", "error"]
 
 
+# Most tasks a small input is spread over before the Python stage.
+MAX_SPREAD = 256
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a Python stage at least one task per core.
+    """Give a Python stage at least one task per core, up to ``MAX_SPREAD`` tasks.
 
     A small table stored as one Parquet row group scans as one task; a large
     table scans as thousands and is left alone, so big inputs never pay an
-    extra shuffle for this.
+    extra shuffle for this, and a small one on a large cluster is not cut
+    into thousands of tiny tasks.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    target = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
