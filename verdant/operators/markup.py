@@ -8,6 +8,8 @@ folding, and only ``\\n`` ends a line for ``.``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,7 +111,7 @@ def profile_payloads(captures: DataFrame, max_depth: int = 3) -> DataFrame:
         .dropDuplicates(["capture_id"])
         .select("capture_id", F.try_parse_json("body").alias("v"))
     )
-    view = f"_verdant_payloads_{abs(hash(id(bodies)))}"
+    view = f"_verdant_payloads_{uuid.uuid4().hex}"
     bodies.createOrReplaceTempView(view)
     invalid = spark.sql(f"SELECT '' AS path, 'invalid' AS json_type, capture_id FROM {view} WHERE v IS NULL")
     level = spark.sql(

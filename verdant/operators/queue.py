@@ -262,17 +262,13 @@ FROM (SELECT id, full_path, row_number() OVER (ORDER BY {SCHEDULE_ORDER_SQL}) AS
 
 def queue_distribution(queue: DataFrame) -> DataFrame:
     """Row counts by status and by priority, computed in one pass with grouping sets."""
-    queue.createOrReplaceTempView("_verdant_queue_distribution")
-    grouped = queue.sparkSession.sql(
-        """
-        SELECT trigger_status, scrape_priority, grouping_id() AS gid, count(*) AS count
-        FROM _verdant_queue_distribution
-        GROUP BY GROUPING SETS ((trigger_status), (scrape_priority))
-        """
-    )
+    grouped = queue.groupingSets(
+        [[F.col("trigger_status")], [F.col("scrape_priority")]], "trigger_status", "scrape_priority"
+    ).agg(F.grouping_id().alias("gid"), F.count("*").alias("count"))
+    by_status = F.col("gid") == 1
     return grouped.select(
-        F.when(F.col("gid") == 1, F.lit("status")).otherwise(F.lit("priority")).alias("dimension"),
-        F.when(F.col("gid") == 1, F.col("trigger_status")).otherwise(F.col("scrape_priority")).alias("value"),
+        F.when(by_status, F.lit("status")).otherwise(F.lit("priority")).alias("dimension"),
+        F.when(by_status, F.col("trigger_status")).otherwise(F.col("scrape_priority")).alias("value"),
         F.col("count").cast("bigint").alias("count"),
     )
 
