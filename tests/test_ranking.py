@@ -25,3 +25,19 @@ def test_global_rank_and_rank_within(spark):
         group = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
         expected.update({r[2]: i + 1 for i, r in enumerate(group)})
     assert within == expected
+
+
+def test_prefix_count_within(spark):
+    from verdant.functions.ranking import prefix_count_within
+
+    rng = random.Random(9)
+    rows = [(f"k{rng.randint(0, 4)}", rng.randint(0, 100), f"id{i:05d}", rng.random() < 0.3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "key string, t int, id string, flag boolean").repartition(11)
+    got = {r.id: r.c for r in prefix_count_within(df, "key", [F.col("t"), F.col("id")], F.col("flag"), "c").collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        running = 0
+        for r in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2])):
+            running += r[3]
+            want[r[2]] = running
+    assert got == want

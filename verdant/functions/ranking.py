@@ -44,3 +44,25 @@ def rank_within(df: DataFrame, key: str, order: list[Column], name: str = "rank"
     firsts = ranked.groupBy(key).agg(F.min("_g").alias("_first"))
     joined = ranked.join(firsts, ranked[key].eqNullSafe(firsts[key])).drop(firsts[key])
     return joined.withColumn(name, (F.col("_g") - F.col("_first") + 1).cast("int")).drop("_g", "_first")
+
+
+def prefix_count_within(df: DataFrame, key: str, order: list[Column], flag: Column, name: str) -> DataFrame:
+    """Per row: how many rows of its ``key`` group, up to and including it in ``order``,
+    have ``flag`` true.
+
+    Skew-safe running count: after a global sort a hot key spans many range
+    partitions; each (partition, key) slice counts locally, and the counts of
+    earlier slices of the same key (one small row per slice) are carried in.
+    Ties must be broken by the order columns.
+    """
+    ordered = df.orderBy(F.col(key).asc_nulls_first(), *order).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_f", flag.cast("long"))
+    local = Window.partitionBy("_part", key).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    counted = ordered.withColumn("_local", F.sum("_f").over(local))
+    slices = ordered.groupBy("_part", key).agg(F.sum("_f").alias("_slice"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = slices.select("_part", key, F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_carry"))
+    joined = counted.join(carry, ["_part", key])
+    return joined.withColumn(name, (F.col("_carry") + F.col("_local")).cast("long")).drop(
+        "_mid", "_part", "_f", "_local", "_carry"
+    )

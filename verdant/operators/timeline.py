@@ -4,17 +4,18 @@ Observations are the kept paged rows of every run.  Each venue's
 observations are numbered in run order with a distributed rank and joined to
 their predecessor on (venue_id, number), so no venue's whole history has to
 sit in one task.  Disappearance
-compares each run of a city with that city's next complete run: a run is
+compares each run of a city with that city's next complete run (found with a
+distributed prefix count and a rank join, not a per-city window): a run is
 complete when its crawl ended on a short page, so a crawl cut short by a
 failure never reports venues as gone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.ranking import rank_within
+from verdant.functions.ranking import prefix_count_within, rank_within
 from verdant.operators.pagination import FULL_PAGE, kept_rows_of, marked_pages
 from verdant.settings import checkpointed
 
@@ -56,11 +57,17 @@ def venue_change_timeline(captures: DataFrame) -> DataFrame:
     changes = seq.select("venue_id", "run_id", "full_path", F.col("run_started").alias("at"),
                          F.explode(events).alias("e")).select("venue_id", "run_id", "full_path", "at", "e.*")
 
-    later = Window.partitionBy("full_path").orderBy("run_started", "run_id").rowsBetween(1, Window.unboundedFollowing)
-    nxt = F.first(F.when(F.col("complete"), F.struct("run_id", "run_started")), ignorenulls=True).over(later)
-    next_run = runs.select("run_id", nxt.alias("n")).filter(F.col("n").isNotNull()).select(
-        "run_id", F.col("n.run_id").alias("next_run"), F.col("n.run_started").alias("next_started")
+    # next complete run of the same city: with c = complete runs up to and including a run,
+    # it is the city's complete run number c + 1 (both found without a per-city window)
+    run_order = [F.col("run_started"), F.col("run_id")]
+    counted = prefix_count_within(runs, "full_path", run_order, F.col("complete"), "_c")
+    complete_seq = rank_within(runs.filter("complete"), "full_path", run_order, name="_n").select(
+        F.col("full_path").alias("_p"), F.col("_n"), F.col("run_id").alias("next_run"),
+        F.col("run_started").alias("next_started"),
     )
+    next_run = counted.join(
+        complete_seq, (F.col("full_path") == F.col("_p")) & (F.col("_n") == F.col("_c") + 1)
+    ).select("run_id", "next_run", "next_started")
     seen = obs.select("venue_id", "run_id")
     gone = (
         obs.select("venue_id", "run_id", "full_path", F.col("o.name").alias("name"))
