@@ -40,9 +40,11 @@ belongs to its own element only.
 from __future__ import annotations
 
 import re
+import sys
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -54,6 +56,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
+# Ship this module's code with the tasks that run it (pickled by value), so
+# executors need only PySpark and pyarrow, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # HTML void elements: they never take an end tag.
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr "
