@@ -105,9 +105,9 @@ def profile_payloads(captures: DataFrame, max_depth: int = 3) -> DataFrame:
     objects only, arrays not entered) down to ``max_depth``.
     """
     spark = captures.sparkSession
+    # a NULL body (failed request) does not parse either, so it counts as invalid
     bodies = (
         captures.select("capture_id", "body")
-        .filter(F.col("body").isNotNull())
         .dropDuplicates(["capture_id"])
         .select("capture_id", F.try_parse_json("body").alias("v"))
     )
