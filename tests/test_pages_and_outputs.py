@@ -142,3 +142,48 @@ def test_service_path_resolution(spark):
     )
     got = {r.page_id: (r.path, r.source) for r in catalog.resolve_city_paths_service(df).collect()}
     assert got == {1: ("north_america|usa|ohio|akron_falls", "script"), 2: ("north_america|usa|ohio", "url")}
+
+
+def test_catalog_reports_and_queue_file(spark, scratch_dir):
+    from verdant.sources.sinks import write_headed_csv
+    from verdant.sources.tables import read_headed_csv
+
+    ohio = OHIO.replace("Big City (2,000)", "Big City (20)")
+    rows = [
+        (1, "https://listings.example/north_america/usa/", COUNTRY, T),
+        (2, "https://listings.example/north_america/usa/ohio/", ohio, T),
+    ]
+    cities = catalog.extract_cities(spark.createDataFrame(rows, INDEX_PAGES))
+    totals = [tuple(r) for r in catalog.catalog_totals(cities).collect()]
+    assert totals == [(1, "Ohio", 27, 2, 27)]
+    states = catalog.extract_states(spark.createDataFrame(rows, INDEX_PAGES))
+    ranked = [(r.level, r.rank, r.name, r.entries) for r in catalog.rank_catalog(states, cities).collect()]
+    assert sorted(ranked) == [("city", 1, "Big City", 20), ("city", 2, "AkronFalls", 7),
+                              ("state", 1, "Ohio", 12), ("state", 2, "Ohio", 12)]
+    queue = catalog.build_queue(cities)
+    assert {(r.city, r.scrape_priority, r.trigger_status, r.retry_count) for r in queue.collect()} == {
+        ("AkronFalls", "low", "ready", 0), ("Big City", "low", "ready", 0)}
+    lines = catalog.catalog_lines(cities)
+    write_headed_csv(lines, f"{scratch_dir}/cat", order=["line"], drop=["line"])
+    schema = "state string, state_path string, city string, city_path string, entries int, full_path string, url string"
+    assert [r.city for r in read_headed_csv(spark, f"{scratch_dir}/cat", schema).collect()] == ["Big City", "AkronFalls"]
+
+
+def test_request_filters_and_exact_triggers(spark):
+    from verdant.operators.queue import plan_requests, trigger_cities
+    from verdant.schemas import CITY_QUEUE
+
+    def q(i, city, entries, path):
+        return (f"id{i}", "Ohio", city, entries, path, "u", "pending", None, "low", None, 2, T, T)
+
+    queue = spark.createDataFrame(
+        [q(1, "Akron Falls", 15, "north_america/usa/ohio/akron_falls"), q(2, "akron falls", 5, "akron_falls_ohio")],
+        CITY_QUEUE,
+    )
+    urls = sorted((r.page, r.url_encoded) for r in plan_requests(queue, filters={"filters%5Bvegan%5D": "1"}).collect())
+    base = "https://listings.example/ajax/views/city/venues/north_america%7Cusa%7Cohio%7Cakron_falls"
+    assert urls == [(1, base + "?filters%5Bvegan%5D=1"), (2, base + "?page=2&filters%5Bvegan%5D=1")]
+    exact = {r.id: (r.matches, r.retry_count) for r in trigger_cities(queue, ["Akron Falls"], exact=True).collect()}
+    assert exact == {"id1": (1, 0), "id2": (0, 2)}
+    fuzzy = {r.id: r.matches for r in trigger_cities(queue, ["akron", "FALLS"]).collect()}
+    assert fuzzy == {"id1": 2, "id2": 2}
