@@ -41,3 +41,27 @@ def test_prefix_count_within(spark):
             running += r[3]
             want[r[2]] = running
     assert got == want
+
+
+def test_rating_quartiles_within_rank_tolerance(spark):
+    import math
+    import os
+
+    from verdant import jobs
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    venues = spark.read.parquet(f"{tables}/venues.parquet")
+    groups: dict = {}
+    for r in venues.filter("rating is not null and rating > 0").select("state_name", "rating").collect():
+        groups.setdefault(r.state_name, []).append(float(r.rating))
+    got = {r.state_name: r for r in jobs.approx_rating_quantiles(spark, tables).collect()}
+    assert set(got) == set(groups)
+    for state, values in groups.items():
+        values.sort()
+        n = len(values)
+        row = got[state]
+        assert row.n == n
+        for q, v in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= math.ceil(0.01 * n) + 1
