@@ -65,3 +65,25 @@ def test_rating_quartiles_within_rank_tolerance(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= math.ceil(0.01 * n) + 1
+
+
+def test_distinct_venue_estimates_within_tolerance(spark):
+    import os
+
+    from verdant.operators.cards import explode_cards
+    from verdant.operators.run_reports import approx_distinct_venues
+    from verdant.sources.tables import read_table
+
+    captures = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "captures")
+    got = {r.state_path: r.approx_venues for r in approx_distinct_venues(captures).collect()}
+    cards = explode_cards(captures).join(captures.select("capture_id", "full_path").distinct(), "capture_id")
+    exact = {
+        r.s: r.n
+        for r in cards.filter("data_id is not null and data_id != ''")
+        .groupBy(F.split("full_path", "/")[2].alias("s"))
+        .agg(F.countDistinct("data_id").alias("n"))
+        .collect()
+    }
+    assert set(got) == set(exact)
+    for state, n in exact.items():
+        assert got[state] == n if n < 100 else abs(got[state] - n) <= 0.05 * n
