@@ -54,3 +54,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf01):
         rows.append(sorted(tuple(r) for r in jobs.city_summary(spark, sf01).drop("types").collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert rows[0] == rows[1]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf01):
+    names = ("session_summary", "due_cities", "recent_performance", "run_output_load", "plan_retries")
+    results = []
+    for zone in ("UTC", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        results.append({n: sorted(str(tuple(r)) for r in getattr(jobs, n)(spark, sf01).collect()) for n in names})
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1]
