@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verdant.operators.cards import spread
 from verdant.sources.envelopes import decode_envelopes
 
 FLAGS = "(?iud)"
@@ -38,15 +39,22 @@ VENUE_MENTION = "venue.*?>"
 
 
 def stored_pages(captures: DataFrame, index_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """(source, id, text) of every stored page: decoded listing HTML, index and detail bodies."""
+    """(source, id, text) of every stored page: decoded listing HTML, index and detail bodies.
+
+    Repeated deliveries of a capture appear as repeated identical rows; the
+    reports below remove them on their small result rows, so page text is
+    never shuffled just to deduplicate it.
+    """
     listing = (
-        decode_envelopes(captures)
+        decode_envelopes(spread(captures.select("capture_id", "run_id", "full_path", "page_number", "http_status",
+                                                "body", "fetched_at")))
         .filter(F.col("error").isNull())
         .select(F.lit("listing").alias("source"), F.col("capture_id").alias("id"), F.col("html").alias("text"))
-        .dropDuplicates(["id"])
     )
-    index = index_pages.select(F.lit("index").alias("source"), F.col("page_id").alias("id"), F.col("body").alias("text"))
-    detail = detail_pages.select(
+    index = spread(index_pages).select(
+        F.lit("index").alias("source"), F.col("page_id").alias("id"), F.col("body").alias("text")
+    )
+    detail = spread(detail_pages).select(
         F.lit("detail").alias("source"), F.col("page_id").alias("id"), F.col("body").alias("text")
     )
     return listing.unionByName(index).unionByName(detail)
@@ -55,18 +63,21 @@ def stored_pages(captures: DataFrame, index_pages: DataFrame, detail_pages: Data
 def profile_markup(pages: DataFrame) -> DataFrame:
     """Per page: length and non-overlapping match counts of each markup pattern."""
     counts = [F.regexp_count(F.col("text"), F.lit(FLAGS + p)).cast("int").alias(n) for n, p in MARKUP_PATTERNS]
-    return pages.select("source", "id", F.length("text").cast("int").alias("length"), *counts)
+    measured = pages.select("source", "id", F.length("text").cast("int").alias("length"), *counts)
+    return measured.dropDuplicates(["source", "id"])
 
 
 def class_census(pages: DataFrame) -> DataFrame:
     """Whole div class strings mentioning venue/restaurant/listing/card/item, with
     their match count and the number of pages holding them."""
-    found = pages.select(
-        "source", "id", F.explode(F.regexp_extract_all(F.col("text"), F.lit(CLASS_ATTR), F.lit(1))).alias("c")
+    classes = F.regexp_extract_all(F.col("text"), F.lit(CLASS_ATTR), F.lit(1))
+    wanted = F.filter(
+        classes, lambda c: F.exists(F.array(*[F.lit(w) for w in CLASS_WORDS]), lambda w: F.lower(c).contains(w))
     )
-    low = F.lower(F.col("c"))
-    wanted = found.filter(F.exists(F.array(*[F.lit(w) for w in CLASS_WORDS]), lambda w: low.contains(w)))
-    per_page = wanted.groupBy("c", "source", "id").agg(F.count("*").alias("n"))
+    # one small row per page (its matching class strings); repeated deliveries drop out here
+    per_row = pages.select("source", "id", wanted.alias("cs")).dropDuplicates(["source", "id"])
+    found = per_row.select("source", "id", F.explode("cs").alias("c"))
+    per_page = found.groupBy("c", "source", "id").agg(F.count("*").alias("n"))
     return per_page.groupBy(F.col("c").alias("class_string")).agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count("*").alias("pages")
     )
@@ -84,7 +95,7 @@ def match_context(pages: DataFrame, before: int = 200, after: int = 500) -> Data
     hi = F.least(F.col("start") + F.col("mlen") + after, F.length("text"))
     return rows.select(
         "source", "id", F.col("start").cast("int").alias("match_start"), F.substr("text", lo + 1, hi - lo).alias("sample")
-    )
+    ).dropDuplicates(["source", "id"])
 
 
 def _json_type(kind) -> "F.Column":
