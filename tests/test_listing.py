@@ -218,3 +218,16 @@ def test_cards_match_a_regex_scan_of_start_tags(spark, sf01):
                 want.add((r.capture_id, pos, attrs.get("data-id"), attrs.get("data-type")))
     got = {(r.capture_id, r.position, r.data_id, r.data_type) for r in explode_cards(captures).collect()}
     assert got == want
+
+
+def test_many_copies_of_one_capture_collapse_before_the_shuffle(spark):
+    from verdant.operators.cards import parse_listing_pages
+
+    # made-up capture delivered 500 times, spread over several partitions
+    body = nested_body(page_html([card("1"), card("2")]), False)
+    rows = [capture_row(1, "r", 1, body)] * 500 + [capture_row(2, "r", 2, body)]
+    df = captures_df(spark, rows).repartition(4)
+    parsed = parse_listing_pages(df).select("capture_id").collect()
+    assert sum(1 for r in parsed if r.capture_id == 1) <= 8
+    summary = city_summary(df).collect()[0]
+    assert (summary.total_restaurants, summary.pages_scraped) == (2, 1)

@@ -204,13 +204,20 @@ def element_text(doc: tuple[list[dict], list[str]], element: dict, raw: bool = F
     return "".join(pieces) if raw else "".join(p.strip() for p in pieces)
 
 
-def with_elements(df: DataFrame, html_col: str, out_col: str = "elements") -> DataFrame:
+def with_elements(
+    df: DataFrame, html_col: str, out_col: str = "elements", distinct_key: str | None = None
+) -> DataFrame:
     """Append the element table of ``html_col`` as ``out_col``, with the page's text
     nodes as ``pieces`` and ``stripped``.
 
     Narrow: runs per Arrow batch inside the scan's tasks, no shuffle.  Select
     only the columns later stages need before calling it, so the Python
     worker receives the key columns and the HTML and nothing else.
+
+    ``distinct_key`` names a column whose repeated values are exact copies of
+    a row: a task keeps the first row of each key it sees and drops the rest,
+    a map-side combine, so however many copies exist, at most one per task
+    reaches later shuffles (which still remove the copies across tasks).
     """
     texts = ArrayType(StringType())
     schema = StructType(
@@ -234,8 +241,20 @@ def with_elements(df: DataFrame, html_col: str, out_col: str = "elements") -> Da
             names=names + [out_col, "pieces", "stripped"],
         )
 
+    def first_copies(batch, seen: set):
+        if distinct_key is None:
+            return batch
+        keys = batch.column(names.index(distinct_key)).to_pylist()
+        keep = []
+        for k in keys:
+            keep.append(k not in seen)
+            seen.add(k)
+        return batch if all(keep) else batch.filter(pa.array(keep))
+
     def run(batches):
+        seen: set = set()
         for whole in batches:
+            whole = first_copies(whole, seen)
             # walk in slices so a batch of large pages never holds all its element tables at once
             for offset in range(0, whole.num_rows, _PAGES_PER_SLICE):
                 yield walk_slice(whole.slice(offset, _PAGES_PER_SLICE))

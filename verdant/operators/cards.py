@@ -52,7 +52,8 @@ def parse_listing_pages(captures: DataFrame) -> DataFrame:
     """Decoded listing pages with their element tables (NULL for failed pages).
 
     The scan reads only the columns used here; the Python walker receives
-    the key columns and the HTML of each page once.
+    the key columns and the HTML of each page once, and drops repeated
+    deliveries of a capture it has already walked in the same task.
     """
     raw = spread(
         captures.select(
@@ -60,7 +61,7 @@ def parse_listing_pages(captures: DataFrame) -> DataFrame:
         )
     )
     decoded = decode_envelopes(raw)
-    return with_elements(decoded.select(*PAGE_COLUMNS, "html"), "html")
+    return with_elements(decoded.select(*PAGE_COLUMNS, "html"), "html", distinct_key="capture_id")
 
 
 def card_array(elements: Column, *card_sets: Pred, with_raw: bool = False) -> Column:
