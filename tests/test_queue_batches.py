@@ -51,3 +51,14 @@ def test_batches_match_sequential_load(spark, scratch_dir):
     for size in (3, 4, 100):
         got = queue_batch_load(spark.createDataFrame(rows, CITY_QUEUE), Outputs(f"{scratch_dir}/s{size}"), size)
         assert sorted(tuple(r) for r in got.collect()) == brute_force(rows, size)
+
+
+def test_long_dependency_chain(spark, scratch_dir):
+    # paths p00, p01, p01, p02, p02, ... in batches of two: every batch starts with the path
+    # that ends the batch before it, so outcomes alternate along a chain of 40 batches
+    paths = ["p00"] + [f"p{i:02d}" for i in range(1, 41) for _ in range(2)]
+    rows = [queue_row(i, f"north_america/usa/ohio/{p}") for i, p in enumerate(paths)]
+    got = queue_batch_load(spark.createDataFrame(rows, CITY_QUEUE), Outputs(f"{scratch_dir}/chain"), 2)
+    want = brute_force(rows, 2)
+    assert sorted(tuple(r) for r in got.collect()) == want
+    assert [w[3] for w in want[:4]] == [False, True, False, True]

@@ -91,8 +91,8 @@ def queue_batch_load(queue: DataFrame, out: Outputs, size: int = BATCH_SIZE) ->
     rows are sorted by path, only a batch's first path can occur in earlier
     batches, and every batch strictly between holds that path at least
     twice and fails by itself; so a batch depends on at most one earlier
-    batch.  Those links are resolved in rounds over the small per-batch
-    table (one row per batch), each round a join.
+    batch.  Those links are resolved over the small per-batch table (one row
+    per batch) by pointer jumping: O(log n) rounds of one join each.
     """
     ranked = global_rank(queue, [F.col("full_path").asc_nulls_first(), F.col("id")], name="_rank")
     rows = ranked.withColumn("batch", (F.floor((F.col("_rank") - 1) / size) + 1).cast("int"))
@@ -114,19 +114,7 @@ def queue_batch_load(queue: DataFrame, out: Outputs, size: int = BATCH_SIZE) ->
     batches = batch_first_path.join(first_batch, batch_first_path["_path"] == first_batch["full_path"], "left").select(
         "batch", "rows", "_self_bad", F.when(F.col("_first") < F.col("batch"), F.col("_first")).alias("_dep")
     )
-    resolved = batches.filter(F.col("_dep").isNull() | F.col("_self_bad")).select(
-        "batch", "rows", F.col("_self_bad").alias("failed")
-    )
-    pending = batches.filter(F.col("_dep").isNotNull() & ~F.col("_self_bad"))
-    resolved, pending = checkpointed(resolved), checkpointed(pending)
-    while not pending.isEmpty():
-        known = resolved.select(F.col("batch").alias("_dep"), F.col("failed").alias("_dep_failed"))
-        step = pending.join(known, "_dep", "left")
-        done = step.filter(F.col("_dep_failed").isNotNull()).select(
-            "batch", "rows", (~F.col("_dep_failed")).alias("failed")
-        )
-        resolved = checkpointed(resolved.unionByName(done))
-        pending = checkpointed(step.filter(F.col("_dep_failed").isNull()).drop("_dep_failed"))
+    resolved = resolve_batch_chains(batches)
     report = resolved.select(
         "batch", F.col("rows").cast("int").alias("rows"),
         F.when(F.col("failed"), F.lit(0)).otherwise(F.col("rows")).cast("int").alias("inserted"), "failed",
@@ -140,6 +128,56 @@ def queue_batch_load(queue: DataFrame, out: Outputs, size: int = BATCH_SIZE) ->
     return report
 
 
+def resolve_batch_chains(batches: DataFrame) -> DataFrame:
+    """(batch, rows, failed) from (batch, rows, _self_bad, _dep).
+
+    failed(b) = self_bad(b), or else (when b depends on an earlier batch d)
+    not failed(d).  Each unresolved batch keeps a target and a boolean step
+    function g (stored as its values g(false), g(true)) with
+    failed(b) = g(failed(target)); every round either resolves a batch from a
+    resolved target or jumps to the target's target composing the steps, so
+    chain lengths halve each round.
+    """
+    known = F.col("_dep").isNull() | F.col("_self_bad")
+    state = batches.select(
+        "batch",
+        "rows",
+        F.when(known, F.col("_self_bad")).alias("failed"),
+        F.when(~known, F.col("_dep")).alias("tgt"),
+        F.lit(True).alias("g0"),
+        F.lit(False).alias("g1"),
+    )
+    state = checkpointed(state)
+    while not state.filter(F.col("failed").isNull()).isEmpty():
+        t = state.select(
+            F.col("batch").alias("t_batch"),
+            F.col("failed").alias("t_failed"),
+            F.col("tgt").alias("t_tgt"),
+            F.col("g0").alias("h0"),
+            F.col("g1").alias("h1"),
+        )
+        step = state.join(t, state["tgt"] == t["t_batch"], "left")
+        pending = F.col("failed").isNull()
+        target_known = F.col("t_failed").isNotNull()
+        state = checkpointed(
+            step.select(
+                "batch",
+                "rows",
+                F.when(~pending, F.col("failed"))
+                .when(target_known, F.when(F.col("t_failed"), F.col("g1")).otherwise(F.col("g0")))
+                .alias("failed"),
+                F.when(pending & ~target_known, F.col("t_tgt")).alias("tgt"),
+                F.when(pending & ~target_known, F.when(F.col("h0"), F.col("g1")).otherwise(F.col("g0")))
+                .otherwise(F.col("g0"))
+                .alias("g0"),
+                F.when(pending & ~target_known, F.when(F.col("h1"), F.col("g1")).otherwise(F.col("g0")))
+                .otherwise(F.col("g1"))
+                .alias("g1"),
+            )
+        )
+    return state.select("batch", "rows", "failed")
+
+
 def catalog_build(index_pages: DataFrame, out: Outputs) -> DataFrame:
     """Index pages -> state and city catalogs -> prioritised queue written as a new table.
 
