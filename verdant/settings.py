@@ -61,5 +61,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     runs once and a lost executor re-reads the checkpoint instead of
     recomputing the parse.
     """
-    shared_dir(df.sparkSession)
+    folder = shared_dir(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        # the session names the shared folder only as a setting: hand it to the context
+        sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
