@@ -35,11 +35,7 @@ def shared_dir(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir``).  Jobs never fall back to a
     machine-local folder; callers that run without one must set it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        jsc = spark.sparkContext._jsc
-        opt = jsc.sc().getCheckpointDir()
-        path = opt.get() if opt.isDefined() else None
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no shared output folder: set spark.checkpoint.dir or pass out_dir"
@@ -63,7 +59,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     folder = shared_dir(df.sparkSession)
     sc = df.sparkSession.sparkContext
-    if not sc._jsc.sc().getCheckpointDir().isDefined():
+    if not sc.getCheckpointDir():
         # the session names the shared folder only as a setting: hand it to the context
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
