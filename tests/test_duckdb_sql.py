@@ -47,6 +47,7 @@ CASES = {
     "retry_cycle": (jobs.retry_cycle, queue_cycles.RETRY_CYCLE_SQL, None),
     "run_output_load": (jobs.run_output_load, run_outputs.RUN_OUTPUT_LOAD_SQL, None),
     "decode_envelopes": (jobs.decode_envelopes, envelopes.DECODE_ENVELOPES_SQL, None),
+    "queue_batch_load": (jobs.queue_batch_load, queue_cycles.QUEUE_BATCH_LOAD_SQL, None),
 }
 
 

@@ -222,3 +222,41 @@ SELECT q.id, q.full_path, 'pending' AS trigger_status, q.error_message, q.retry_
        CAST(d.attempt AS INTEGER) AS attempt, d.nxt AS next_attempt_at
 FROM city_queue q JOIN due d ON q.full_path = d.city_path
 """
+
+
+# The batched load as a sequential fold over batches (recursive SQL), for checking the
+# distributed resolution with another engine.
+QUEUE_BATCH_LOAD_SQL = """
+WITH RECURSIVE r AS (
+  SELECT *, row_number() OVER (ORDER BY full_path ASC NULLS FIRST, id) AS rk FROM city_queue
+), b AS (
+  SELECT *, (rk - 1) // 100 + 1 AS batch,
+         (state IS NULL OR city IS NULL OR entries IS NULL OR full_path IS NULL OR url IS NULL
+          OR NOT coalesce(trigger_status IN ('pending', 'running', 'completed', 'error', 'skip'), false)
+          OR NOT coalesce(scrape_priority IN ('high', 'medium', 'low'), false)) AS rule_bad,
+         (full_path IS NOT NULL AND row_number() OVER (PARTITION BY (rk - 1) // 100, full_path ORDER BY rk) > 1)
+           AS dup_in
+  FROM r
+), bb AS (
+  SELECT batch, count(*) AS rows, bool_or(rule_bad OR dup_in) AS self_bad, arg_min(full_path, rk) AS first_path
+  FROM b GROUP BY batch
+), fb AS (
+  SELECT full_path, min(batch) AS first_batch FROM b WHERE full_path IS NOT NULL GROUP BY full_path
+), deps AS (
+  SELECT bb.batch, bb.rows, bb.self_bad,
+         CASE WHEN fb.first_batch < bb.batch THEN fb.first_batch END AS dep
+  FROM bb LEFT JOIN fb ON bb.first_path = fb.full_path
+), fold(batch, flags) AS (
+  SELECT batch, [self_bad] FROM deps WHERE batch = 1
+  UNION ALL
+  SELECT d.batch,
+         list_append(f.flags, d.self_bad OR (d.dep IS NOT NULL AND NOT f.flags[d.dep]))
+  FROM fold f JOIN deps d ON d.batch = f.batch + 1
+), last_fold AS (
+  SELECT flags FROM fold ORDER BY batch DESC LIMIT 1
+)
+SELECT CAST(d.batch AS INTEGER) AS batch, CAST(d.rows AS INTEGER) AS rows,
+       CAST(CASE WHEN l.flags[d.batch] THEN 0 ELSE d.rows END AS INTEGER) AS inserted,
+       l.flags[d.batch] AS failed
+FROM deps d, last_fold l
+"""
