@@ -9,6 +9,7 @@ from verdant import jobs
 from verdant.operators import logs, queue, run_outputs, venue_reports
 from verdant.plans import queue_cycles
 from verdant.sources import envelopes
+from verdant.streaming import queue_status, run_health
 
 CASES = {
     "queue_priority": (jobs.queue_priority, queue.QUEUE_PRIORITY_SQL, None),
@@ -48,6 +49,8 @@ CASES = {
     "run_output_load": (jobs.run_output_load, run_outputs.RUN_OUTPUT_LOAD_SQL, None),
     "decode_envelopes": (jobs.decode_envelopes, envelopes.DECODE_ENVELOPES_SQL, None),
     "queue_batch_load": (jobs.queue_batch_load, queue_cycles.QUEUE_BATCH_LOAD_SQL, None),
+    "queue_status_stream": (jobs.queue_status_stream, queue_status.QUEUE_STATUS_STREAM_SQL, None),
+    "run_health_stream": (jobs.run_health_stream, run_health.RUN_HEALTH_SQL, None),
 }
 
 

@@ -11,7 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdant.operators.queue import fold_status_into_queue, status_aggregates, valid_status_events
+from verdant.operators.queue import (
+    APPLY_STATUS_EVENTS_SQL,
+    fold_status_into_queue,
+    status_aggregates,
+    valid_status_events,
+)
 from verdant.schemas import STATUS_EVENTS
 from verdant.streaming.batches import latest_per_key, read_committed, write_batch
 
@@ -52,3 +57,10 @@ def queue_status_stream(spark: SparkSession, events: DataFrame, queue: DataFrame
     run_queue_status_stream(events, state_dir)
     schema = status_aggregates(spark.createDataFrame([], STATUS_EVENTS)).schema
     return current_queue_state(spark, queue, state_dir, schema)
+
+
+# The stream's final state is the batch fold of all events, without the event count.
+QUEUE_STATUS_STREAM_SQL = """
+SELECT id, full_path, trigger_status, error_message, retry_count, last_scraped, updated_at
+FROM ({fold}) folded
+""".format(fold=APPLY_STATUS_EVENTS_SQL)

@@ -61,3 +61,20 @@ def run_health_stream(spark: SparkSession, logs: DataFrame, state_dir: str) -> D
     query.awaitTermination()
     schema = health_windows(spark.createDataFrame([], RUN_LOGS)).schema
     return latest_per_key(read_committed(spark, updates, schema), "window_start").drop("batch_id")
+
+
+# The final window table in SQL: each row belongs to the 24 hour-aligned windows that
+# start in (started_at - 24 hours, started_at].
+RUN_HEALTH_SQL = """
+WITH w AS (
+  SELECT date_trunc('hour', started_at) - to_hours(k) AS window_start, status, duration_seconds
+  FROM run_logs, range(0, 24) t(k)
+  WHERE started_at IS NOT NULL
+)
+SELECT window_start, window_start + INTERVAL 24 HOUR AS window_end,
+       count(*) AS log_rows,
+       count(*) FILTER (WHERE status = 'error') AS errors,
+       avg(duration_seconds) FILTER (WHERE status = 'completed' AND duration_seconds IS NOT NULL)::DOUBLE
+         AS mean_duration
+FROM w GROUP BY window_start
+"""
