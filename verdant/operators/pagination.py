@@ -25,7 +25,9 @@ PAGE_CAP = {"paged": 20, "card": 10}
 FULL_PAGE = 10  # a page with fewer kept rows ends a paged crawl
 
 
-def listing_page_rows(captures: DataFrame, profile: str | Profile = "paged") -> DataFrame:
+def listing_page_rows(
+    captures: DataFrame, profile: str | Profile = "paged", only: list[str] | None = None
+) -> DataFrame:
     """One row per stored page with its extracted venues as an array.
 
     Columns: capture_id, run_id, full_path, page_number, fetched_at,
@@ -33,7 +35,7 @@ def listing_page_rows(captures: DataFrame, profile: str | Profile = "paged") ->
     """
     pages = parse_listing_pages(captures)
     prof = PROFILES[profile] if isinstance(profile, str) else profile
-    venues = venue_array(F.col("elements"), prof)
+    venues = venue_array(F.col("elements"), prof, only)
     return pages.select(
         "capture_id",
         "run_id",
@@ -74,17 +76,19 @@ def mark_kept_pages(page_rows: DataFrame, profile: str = "paged") -> DataFrame:
 
 def trim_pagination(captures: DataFrame, profile: str = "paged") -> DataFrame:
     """Kept pages: run_id, page_number, full_path, capture_id, rows."""
-    marked = mark_kept_pages(listing_page_rows(captures, profile), profile)
+    marked = mark_kept_pages(listing_page_rows(captures, profile, only=[]), profile)
     return marked.filter("kept").select(
         "run_id", F.col("page_number").cast("int").alias("page_number"), "full_path", "capture_id",
         F.col("rows").cast("int").alias("rows"),
     )
 
 
-def marked_pages(captures: DataFrame, profile: str | Profile = "paged") -> DataFrame:
+def marked_pages(
+    captures: DataFrame, profile: str | Profile = "paged", only: list[str] | None = None
+) -> DataFrame:
     """Page rows with their venue arrays and the ``kept`` flag, partitioned by run_id."""
     name = profile if isinstance(profile, str) else profile.name
-    return mark_kept_pages(listing_page_rows(captures, profile), name)
+    return mark_kept_pages(listing_page_rows(captures, profile, only), name)
 
 
 def kept_rows_of(marked: DataFrame) -> DataFrame:
@@ -95,14 +99,16 @@ def kept_rows_of(marked: DataFrame) -> DataFrame:
     return exploded.select("run_id", "full_path", "capture_id", "page_number", "fetched_at", "v.*")
 
 
-def kept_venue_rows(captures: DataFrame, profile: str | Profile = "paged") -> DataFrame:
+def kept_venue_rows(
+    captures: DataFrame, profile: str | Profile = "paged", only: list[str] | None = None
+) -> DataFrame:
     """Venue rows of kept pages, partitioned by run_id.
 
     Columns: run_id, full_path, capture_id, page_number, fetched_at, the
-    profile's fields (position first).
+    profile's fields (position first; only those in ``only`` when given).
     """
     name = profile if isinstance(profile, str) else profile.name
-    marked = mark_kept_pages(listing_page_rows(captures, profile), name)
+    marked = mark_kept_pages(listing_page_rows(captures, profile, only), name)
     exploded = marked.filter("kept").select(
         "run_id", "full_path", "capture_id", "page_number", "fetched_at", F.explode("venues").alias("v")
     )

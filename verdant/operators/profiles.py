@@ -287,21 +287,23 @@ def extract_rows(pages: DataFrame, profile: Profile, keep: list[str]) -> DataFra
     return out.filter(profile.keep({n: F.col(n) for n in fields}))
 
 
-def venue_array(elements: Column, profile: Profile) -> Column:
+def venue_array(elements: Column, profile: Profile, only: list[str] | None = None) -> Column:
     """Page form: the page's kept cards as an array of field structs (with position).
 
     Used where whole pages move together (pagination), so a shuffle carries
-    compact venue structs instead of HTML or element tables.
+    compact venue structs instead of HTML or element tables.  ``only`` names
+    the fields a job needs; the others are never computed.  The keep rule is
+    applied to each card before its struct is built.
     """
     cards = card_array(elements, *profile.card_sets)
+    kept = F.filter(cards, lambda c: profile.keep(profile.fields(c, c["desc"])))
 
     def to_struct(c: Column) -> Column:
         fields = profile.fields(c, c["desc"])
-        return F.struct(c["position"].cast("int").alias("position"), *_typed(fields))
+        names = list(fields) if only is None else only
+        return F.struct(c["position"].cast("int").alias("position"), *[fields[n].alias(n) for n in names])
 
-    structs = F.transform(cards, to_struct)
-    names = list(profile.fields(F.col("x"), F.col("y")).keys())
-    return F.filter(structs, lambda s: profile.keep({n: s[n] for n in names}))
+    return F.transform(kept, to_struct)
 
 
 def extract_venues(captures: DataFrame, profile: str = "paged", keep: list[str] | None = None) -> DataFrame:
