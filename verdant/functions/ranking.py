@@ -66,3 +66,10 @@ def prefix_count_within(df: DataFrame, key: str, order: list[Column], flag: Colu
     return joined.withColumn(name, (F.col("_carry") + F.col("_local")).cast("long")).drop(
         "_mid", "_part", "_f", "_local", "_carry"
     )
+
+
+def with_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df`` (an equi-join on a
+    constant key; the single row is broadcast, no pairs are formed)."""
+    key = "_one"
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(single.withColumn(key, F.lit(1))), key).drop(key)

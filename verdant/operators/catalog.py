@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions.fields import priority
 from verdant.functions.html import text_of, with_elements
-from verdant.functions.ranking import global_rank
+from verdant.functions.ranking import global_rank, with_single_row
 from verdant.functions.select import attr
 from verdant.operators.cards import spread
 from verdant.settings import AS_OF, SITE, checkpointed, ts_lit
@@ -148,7 +148,7 @@ def catalog_totals(cities: DataFrame, top: int = 10) -> DataFrame:
     order = [F.col("state_entries").desc(), F.col("state").asc_nulls_last()]
     best = per_state.orderBy(*order).limit(top)
     ranked = best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "state", "state_entries")
-    return ranked.crossJoin(totals)
+    return with_single_row(ranked, totals)
 
 
 def rank_catalog(states: DataFrame, cities: DataFrame) -> DataFrame:

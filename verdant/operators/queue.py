@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.fields import path_parts, priority, title_case
-from verdant.functions.ranking import global_rank
+from verdant.functions.ranking import global_rank, with_single_row
 from verdant.schemas import PRIORITIES, QUEUE_STATUSES
 from verdant.settings import AS_OF, SITE, ts_lit
 
@@ -287,7 +287,7 @@ def status_share(queue: DataFrame) -> DataFrame:
     # count * 100 / total rounded half up to 2 places, in exact integer arithmetic
     hundredths = F.expr("(count * 20000 + _total) div (2 * _total)")
     pct = (hundredths.cast("decimal(20,0)") / 100).cast("decimal(10,2)")
-    return counts.crossJoin(total).select("trigger_status", "count", pct.alias("percentage"))
+    return with_single_row(counts, total).select("trigger_status", "count", pct.alias("percentage"))
 
 
 STATUS_SHARE_SQL = """

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.fields import slug
+from verdant.functions.ranking import with_single_row
 from verdant.settings import AS_OF, ts_lit
 
 RECENT = timedelta(hours=24)
@@ -76,8 +77,8 @@ def approx_rating_quantiles(venues: DataFrame) -> DataFrame:
 def dashboard(queue: DataFrame, venues: DataFrame, logs: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """One row: queue counts, stored venue counts, and recent run-log health.
 
-    Three single-row conditional aggregates joined by a cross join of one row
-    each; every table is scanned once with the columns it needs.
+    Three single-row conditional aggregates put side by side; every table is
+    scanned once with the columns it needs.
     """
     status = F.col("trigger_status")
     q = queue.agg(
@@ -102,7 +103,7 @@ def dashboard(queue: DataFrame, venues: DataFrame, logs: DataFrame, as_of: datet
         F.avg(F.when(done, F.col("restaurants_found"))).cast("double").alias("avg_restaurants_per_city"),
         F.max("started_at").alias("last_scrape_time"),
     )
-    return q.crossJoin(v).crossJoin(lg)
+    return with_single_row(with_single_row(q, v), lg)
 
 
 DASHBOARD_SQL = """
