@@ -35,23 +35,28 @@ RETURN
 # Monitoring dashboard as a SQL view over the registered tables.
 DASHBOARD_VIEW = """
 CREATE OR REPLACE TEMPORARY VIEW scraping_dashboard AS
-SELECT * FROM
- (SELECT count_if(trigger_status = 'pending') AS pending_cities,
+SELECT pending_cities, running_cities, completed_cities, error_cities,
+       total_restaurants, vegan_restaurants, vegetarian_restaurants, veg_friendly_restaurants,
+       scrapes_last_24h, errors_last_24h, avg_duration_seconds_24h, avg_restaurants_per_city, last_scrape_time
+FROM
+ (SELECT 1 AS k,
+         count_if(trigger_status = 'pending') AS pending_cities,
          count_if(trigger_status = 'running') AS running_cities,
          count_if(trigger_status = 'completed') AS completed_cities,
          count_if(trigger_status = 'error') AS error_cities FROM city_queue) q
- CROSS JOIN
- (SELECT count(*) AS total_restaurants,
+ JOIN
+ (SELECT 1 AS k, count(*) AS total_restaurants,
          count_if(type = 'vegan') AS vegan_restaurants,
          count_if(type = 'vegetarian') AS vegetarian_restaurants,
-         count_if(type IN ('veg-options', 'veg-friendly')) AS veg_friendly_restaurants FROM venues) v
- CROSS JOIN
- (SELECT count_if(started_at > TIMESTAMP '{as_of}' - INTERVAL 24 HOURS) AS scrapes_last_24h,
+         count_if(type IN ('veg-options', 'veg-friendly')) AS veg_friendly_restaurants FROM venues) v USING (k)
+ JOIN
+ (SELECT 1 AS k,
+         count_if(started_at > TIMESTAMP '{as_of}' - INTERVAL 24 HOURS) AS scrapes_last_24h,
          count_if(started_at > TIMESTAMP '{as_of}' - INTERVAL 24 HOURS AND status = 'error') AS errors_last_24h,
          CAST(avg(CASE WHEN started_at > TIMESTAMP '{as_of}' - INTERVAL 24 HOURS AND status = 'completed'
                        THEN duration_seconds END) AS DOUBLE) AS avg_duration_seconds_24h,
          CAST(avg(CASE WHEN status = 'completed' THEN restaurants_found END) AS DOUBLE) AS avg_restaurants_per_city,
-         max(started_at) AS last_scrape_time FROM run_logs) l
+         max(started_at) AS last_scrape_time FROM run_logs) l USING (k)
 """
 
 
