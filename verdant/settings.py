@@ -32,15 +32,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and written tables.
 
     It is the session's checkpoint directory (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``).  Jobs never fall back to a
-    machine-local folder; callers that run without one must set it.
+    ``SparkContext.setCheckpointDir``), else a folder in the session's
+    warehouse.  Jobs never use a machine-local temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "no shared output folder: set spark.checkpoint.dir or pass out_dir"
-        )
-    return path.rstrip("/")
+    return (path or f"{spark.conf.get('spark.sql.warehouse.dir')}/verdant-shared").rstrip("/")
 
 
 def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
