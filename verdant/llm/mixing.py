@@ -22,6 +22,8 @@ from verdant.settings import checkpointed
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 BUCKETS = 4096
+# A table of this many sources is small enough (under 10 MB) to go to every task.
+BROADCAST_SOURCES = 50_000
 
 _ODD_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ!#$%&*+<=>@[]^_{|}~"
 
@@ -89,16 +91,22 @@ def mixing_plan(docs: DataFrame) -> DataFrame:
             F.coalesce("_edge._bucket", F.lit(BUCKETS)).alias("_last"), F.coalesce("_edge.gap", F.lit(0)).alias("_gap"),
         )
     )
-    edge = rows.join(plan.select("_source", "_last", "_gap"), "_source").where("_bucket = _last")
+    sources = plan.count()
+    edge = _of_source(rows, plan.select("_source", "_last", "_gap"), sources).where("_bucket = _last")
     order = Window.partitionBy("_source").orderBy("_place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     edge = edge.withColumn("_end", F.sum("_size").over(order)).where("_end <= _gap").groupBy("_source")
     edge = edge.agg(F.max(_mark()).alias("_cut"), F.max("_end").alias("_filled"))
     plan = plan.join(edge, "_source", "left").withColumn("_gap", F.col("_gap") - F.coalesce("_filled", F.lit(0)))
     # of the documents left out, the one that brings the total closest, if it brings it closer
-    others = rows.join(plan.select("_source", "_last", "_cut", "_gap"), "_source").where(~_drawn())
+    others = _of_source(rows, plan.select("_source", "_last", "_cut", "_gap"), sources).where(~_drawn())
     miss = F.abs(F.col("_size") - F.col("_gap"))
     closing = others.where(miss < F.col("_gap")).groupBy("_source").agg(F.min_by(_mark(), F.struct(miss, _mark())).alias("_closing"))
-    return plan.join(closing, "_source", "left").drop("_rest", "_filled", "_gap")
+    return checkpointed(plan.join(closing, "_source", "left").drop("_rest", "_filled", "_gap"))
+
+
+def _of_source(rows: DataFrame, table: DataFrame, sources: int) -> DataFrame:
+    """Join rows with the row of their source, where possible without a shuffle by source."""
+    return rows.join(F.broadcast(table) if sources <= BROADCAST_SOURCES else table, "_source")
 
 
 def _mark() -> Column:
@@ -119,7 +127,8 @@ def with_copies(docs: DataFrame) -> DataFrame:
     of their own.  Repeated rows are drawn together.  Rows without id draw
     one common key.  A column of one of the added names is replaced.
     """
-    planned = _sized(docs).join(mixing_plan(docs), "_source")
+    plan = mixing_plan(docs)
+    planned = _of_source(_sized(docs), plan, plan.count())
     extra = _drawn() | F.coalesce(_mark() == F.col("_closing"), F.lit(False))
     helpers = ["_source", "_size", "_place", "_bucket", "_source_size", "_target", "_passes", "_last", "_cut", "_closing"]
     return planned.withColumns(
