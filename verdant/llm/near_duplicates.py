@@ -249,7 +249,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     return sketches.join(groups, "digest", "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
+        .otherwise(F.col("doc_id"))
+        .alias("component_id"),
     )
 
 
