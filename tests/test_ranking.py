@@ -87,3 +87,26 @@ def test_distinct_venue_estimates_within_tolerance(spark):
     assert set(got) == set(exact)
     for state, n in exact.items():
         assert got[state] == n if n < 100 else abs(got[state] - n) <= 0.05 * n
+
+
+def test_ranks_over_many_sort_partitions(spark):
+    """Rows too many for one sort partition: every rank from 1 to n exactly once, no row lost."""
+    from verdant.functions.ranking import prefix_count_within
+
+    n, before = 1_500_000, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = spark.range(n).select(
+            F.xxhash64("id").alias("score"), (F.col("id") % 3).cast("string").alias("key"), "id",
+            F.rpad(F.col("id").cast("string"), 128, "x").alias("payload"),
+        )
+        ranked = global_rank(rows, [F.col("score"), F.col("id")])
+        seen = ranked.agg(F.count("*"), F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+        assert tuple(seen) == (n, n, 1, n)
+        within = rank_within(rows, "key", [F.col("score"), F.col("id")])
+        counted = prefix_count_within(rows, "key", [F.col("score"), F.col("id")], F.lit(True), "rank")
+        for result in (within, counted):
+            per_key = result.groupBy("key").agg(F.count("*"), F.countDistinct("rank"), F.min("rank"), F.max("rank"))
+            assert sorted(map(tuple, per_key.collect())) == [(k, n // 3, n // 3, 1, n // 3) for k in "012"]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

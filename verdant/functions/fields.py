@@ -131,3 +131,14 @@ def priority(entries: Column) -> Column:
         .when(entries >= 100, F.lit("medium"))
         .when(entries.isNotNull(), F.lit("low"))
     )
+
+
+def json_document(text: Column) -> Column:
+    """VARIANT of a text that is one JSON value from start to end, else NULL.
+
+    ``try_parse_json`` stops after the first value; as the only element of an
+    array, the text cannot hide anything behind it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))

@@ -114,6 +114,14 @@ class _Walker(HTMLParser):
         self.stack: list[dict] = []
         self.texts: list[str] = []
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip declarations like ``<![x[ y ]]>``, which the tokenizer refuses, up to their ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else len(self.rawdata)
+
     def _offset(self) -> int:
         line, col = self.getpos()
         return self.line_starts[line - 1] + col
@@ -181,16 +189,18 @@ class _Walker(HTMLParser):
 
 
 def walk(html: str | None) -> tuple[list[dict], list[str]] | None:
-    """(elements, text nodes) of one document; NULL in, NULL out; a failure gives ([], [])."""
+    """(elements, text nodes) of one document; NULL in, NULL out.
+
+    What stands before a place that cannot be read is kept.
+    """
     if html is None:
         return None
+    walker = _Walker(html)
     try:
-        walker = _Walker(html)
         walker.feed(html)
-        return walker.finish(), walker.texts
-    except Exception:
-        # A page the walker cannot read yields no elements; it never fails the job.
-        return [], []
+    except (AssertionError, ValueError):
+        pass  # the tokenizer gave up here; it never fails the job
+    return walker.finish(), walker.texts
 
 
 def descendants(elements: Column, element: Column) -> Column:

@@ -5,6 +5,10 @@ single task.  Here the rows are range-partitioned and sorted by Spark's
 distributed sort, each partition counts its rows, and the per-partition
 offsets (one small row per partition) are broadcast back.  Ties must be
 broken by the order columns so the sort is deterministic.
+
+The sorted rows are written once to the shared checkpoint folder with their
+partition number and place.  Counts and rows are both read from there: two
+runs of the same sort may cut its partitions differently.
 """
 
 from __future__ import annotations
@@ -12,15 +16,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdant.settings import checkpointed
+
 _LOW_BITS = (1 << 33) - 1
 
 
+def _sorted_once(df: DataFrame, order: list[Column]) -> DataFrame:
+    """The sorted rows with ``_part`` (sort partition) and ``_idx`` (place in it, from 0), materialised."""
+    placed = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    place = {"_part": F.shiftright("_mid", 33), "_idx": F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))}
+    return checkpointed(placed.withColumns(place).drop("_mid"))
+
+
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based ``name`` column following ``order`` over the whole frame."""
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
-        "_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
-    )
+    ordered = _sorted_once(df, order)
     counts = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",
@@ -28,7 +38,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     )
     ranked = ordered.join(F.broadcast(offsets), "_part")
     return ranked.withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1).cast("int")).drop(
-        "_mid", "_part", "_idx", "_off"
+        "_part", "_idx", "_off"
     )
 
 
@@ -55,21 +65,20 @@ def prefix_count_within(df: DataFrame, key: str, order: list[Column], flag: Colu
     earlier slices of the same key (one small row per slice) are carried in.
     Ties must be broken by the order columns.
     """
-    ordered = df.orderBy(F.col(key).asc_nulls_first(), *order).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_f", flag.cast("long"))
-    local = Window.partitionBy("_part", key).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = _sorted_once(df.withColumn("_f", flag.cast("long")), [F.col(key).asc_nulls_first(), *order])
+    local = Window.partitionBy("_part", key).orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
     counted = ordered.withColumn("_local", F.sum("_f").over(local))
     slices = ordered.groupBy("_part", key).agg(F.sum("_f").alias("_slice"))
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = slices.select("_part", key, F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_carry"))
     joined = counted.join(carry, ["_part", key])
     return joined.withColumn(name, (F.col("_carry") + F.col("_local")).cast("long")).drop(
-        "_mid", "_part", "_f", "_local", "_carry"
+        "_part", "_idx", "_f", "_local", "_carry"
     )
 
 
 def with_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row of ``df`` (an equi-join on a
-    constant key; the single row is broadcast, no pairs are formed)."""
+    constant key: a cross join with one broadcast row)."""
     key = "_one"
     return df.withColumn(key, F.lit(1)).join(F.broadcast(single.withColumn(key, F.lit(1))), key).drop(key)

@@ -622,28 +622,29 @@ def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 # Streams ------------------------------------------------------------------------------
-# Each reads its table's file from ``tables_dir`` as a file stream, processes all
+# Each reads its table from ``tables_dir`` as a file stream (the pattern in the path matches
+# a single file as well as a folder of parts), processes all
 # available input (restartable from the state folder), and returns the final state.
 
 
 def capture_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The listing load as a restartable stream over capture files."""
     state = output_dir(spark, out_dir, "capture_stream")
-    stream = capture_ingest.read_capture_stream(spark, tables_dir, glob="captures.parquet")
+    stream = capture_ingest.read_capture_stream(spark, f"{tables_dir}/captures.parque[t]")
     return capture_ingest.capture_stream_ingest(spark, stream, _t(spark, tables_dir, "venues"), state)
 
 
 def queue_status_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current queue state maintained from a stream of status events."""
     state = output_dir(spark, out_dir, "queue_status_stream")
-    stream = queue_status.read_event_stream(spark, tables_dir, glob="status_events.parquet")
+    stream = queue_status.read_event_stream(spark, f"{tables_dir}/status_events.parque[t]")
     return queue_status.queue_status_stream(spark, stream, _t(spark, tables_dir, "city_queue"), state)
 
 
 def run_health_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trailing 24-hour run health per hour from a stream of run logs."""
     state = output_dir(spark, out_dir, "run_health_stream")
-    stream = run_health.read_log_stream(spark, tables_dir, glob="run_logs.parquet")
+    stream = run_health.read_log_stream(spark, f"{tables_dir}/run_logs.parque[t]")
     return run_health.run_health_stream(spark, stream, state)
 
 

@@ -30,22 +30,18 @@ RENDERED_CARDS = (
 PAGE_COLUMNS = ["capture_id", "run_id", "full_path", "page_number", "fetched_at", "has_next", "error"]
 
 
-# Most tasks a small input is spread over before the Python stage.
-MAX_SPREAD = 256
+# Session setting: number of tasks over which pages are dealt before they are parsed.
+PARSE_TASKS = "spark.verdant.parseTasks"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a Python stage at least one task per core, up to ``MAX_SPREAD`` tasks.
+    """Deal rows over ``spark.verdant.parseTasks`` tasks; unset, they stay as the scan cut them.
 
-    A small table stored as one Parquet row group scans as one task; a large
-    table scans as thousands and is left alone, so big inputs never pay an
-    extra shuffle for this, and a small one on a large cluster is not cut
-    into thousands of tiny tasks.
+    Worth setting for a small table in few row groups, whose pages one or two
+    tasks would otherwise parse alone; a large table needs no such shuffle.
     """
-    target = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def parse_listing_pages(captures: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verdant.functions.fields import json_document
 from verdant.operators.cards import spread
 from verdant.sources.envelopes import decode_envelopes
 
@@ -86,7 +87,10 @@ def class_census(pages: DataFrame) -> DataFrame:
 def match_context(pages: DataFrame, before: int = 200, after: int = 500) -> DataFrame:
     """Text around the first venue mention: ``before`` characters ahead, ``after`` beyond."""
     pattern = F.lit(FLAGS + VENUE_MENTION)
-    pos = F.regexp_instr(F.col("text"), pattern)
+    # in characters; regexp_instr counts UTF-16 units and serves only to tell whether there is a mention
+    found = F.regexp_instr(F.col("text"), pattern) > 0
+    ahead = F.length(F.get(F.split("text", FLAGS + VENUE_MENTION, 2), F.lit(0)))
+    pos = F.when(found, ahead + 1).otherwise(0)
     hit = F.regexp_substr(F.col("text"), pattern)
     rows = pages.select("source", "id", "text", (pos - 1).alias("start"), F.length(hit).alias("mlen")).filter(
         F.col("start") >= 0
@@ -120,7 +124,7 @@ def profile_payloads(captures: DataFrame, max_depth: int = 3) -> DataFrame:
     bodies = (
         captures.select("capture_id", "body")
         .dropDuplicates(["capture_id"])
-        .select("capture_id", F.try_parse_json("body").alias("v"))
+        .select("capture_id", json_document(F.col("body")).alias("v"))
     )
     view = f"_verdant_payloads_{uuid.uuid4().hex}"
     bodies.createOrReplaceTempView(view)

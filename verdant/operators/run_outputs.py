@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdant.functions.fields import json_document
 from verdant.operators.queue import attach_city
 
 _DOC = r"(?s)(?:^|\n)(\{.*)$"
@@ -18,7 +19,7 @@ _DOC = r"(?s)(?:^|\n)(\{.*)$"
 def document(stdout: Column) -> Column:
     """Parsed VARIANT of the JSON result in a run's stdout, NULL if it does not parse."""
     text = F.regexp_extract(stdout, _DOC, 1)
-    return F.try_parse_json(F.when(text != "", text))
+    return json_document(F.when(text != "", text))
 
 
 def _utc_timestamp(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.fields import slug
-from verdant.functions.ranking import with_single_row
+from verdant.functions.ranking import global_rank, with_single_row
 from verdant.settings import AS_OF, ts_lit
 
 RECENT = timedelta(hours=24)
@@ -312,7 +312,7 @@ def select_for_detail(venues: DataFrame, queue: DataFrame, min_rating: float = 4
     A venue qualifies when it is rated at least ``min_rating`` or misses a
     critical field (coordinates, phone, rating); venues whose listing record
     is already complete are skipped.  Cities are ordered by listing entries
-    from the queue, then venues by rating.
+    from the queue, then venues by rating; ``rank`` is the place in this order.
     """
     stored = latest_stored(venues)
     missing = F.array_compact(
@@ -335,9 +335,11 @@ def select_for_detail(venues: DataFrame, queue: DataFrame, min_rating: float = 4
     reason = F.when(F.size("missing") > 0, F.concat(F.lit("missing "), F.array_join("missing", ", "))).otherwise(
         F.lit("highly rated")
     )
-    return joined.select(
+    chosen = joined.select(
         "venue_id", "name", "city_path", "city_entries", "rating", "missing", reason.alias("reason")
     )
+    order = [F.desc_nulls_last("city_entries"), F.asc("city_path"), F.desc_nulls_last("rating"), F.asc("venue_id")]
+    return global_rank(chosen, order)
 
 
 # The flat export line in SQL (numbers without trailing zeros; empty when NULL or zero).

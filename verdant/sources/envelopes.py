@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdant.functions.fields import json_document
+
 _BLANK = r"(?U)^\s*$"
 
 
@@ -25,7 +27,7 @@ def _kind(v: Column) -> Column:
 
 def _parsed(captures: DataFrame) -> DataFrame:
     """Parse each body once; later projections read the VARIANT columns."""
-    v = F.try_parse_json(F.col("body"))
+    v = json_document(F.col("body"))
     return captures.withColumn("_v", v).select(
         "*",
         F.try_variant_get(F.col("_v"), "$.data", "variant").alias("_data"),

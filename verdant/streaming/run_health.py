@@ -1,9 +1,8 @@
 """Trailing 24-hour run health per hourly window, from run logs read as a stream.
 
 Windows are 24 hours long and slide by one hour on ``started_at`` (UTC,
-aligned to whole hours).  End rows can be written up to two days after the
-run started, so the watermark allows three days of lateness: every such
-row still lands in its windows, and state for older windows is dropped.
+aligned to whole hours).  There is no watermark: the state is one small row
+per hour, and rows count however late they are written or read.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from verdant.streaming.batches import latest_per_key, read_committed, write_batc
 
 WINDOW = "24 hours"
 SLIDE = "1 hour"
-LATENESS = "3 days"
 
 
 def health_windows(logs: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def read_log_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", f
 
 def run_health_stream(spark: SparkSession, logs: DataFrame, state_dir: str) -> DataFrame:
     """Run the stream over all available files, then return the final window table."""
-    windows = health_windows(logs.withWatermark("started_at", LATENESS))
+    windows = health_windows(logs)
     updates = f"{state_dir}/updates"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
