@@ -44,7 +44,8 @@ def test_capture_stream_equals_batch_load_with_restart(spark, sf01, scratch_dir)
     captures = read_table(spark, sf01, "captures")
     venues = read_table(spark, sf01, "venues")
     queue = read_table(spark, sf01, "city_queue")
-    want = _rows(listing_crawl_load(captures, venues, queue, Outputs(f"{scratch_dir}/batch")))
+    logs = read_table(spark, sf01, "run_logs")
+    want = _rows(listing_crawl_load(captures, venues, queue, logs, Outputs(f"{scratch_dir}/batch")))
 
     staged = _split(captures, f"{scratch_dir}/all", 5, seed=7)
     # the first run sees three files and stops; the restart also sees the other two

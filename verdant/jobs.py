@@ -437,10 +437,23 @@ def listing_crawl_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     """The command-line crawl flow for all cities; writes venues, documents, queue and logs."""
     out = crawl.Outputs(output_dir(spark, out_dir, "listing_crawl_load"))
     return crawl.listing_crawl_load(
-        _t(spark, tables_dir, "captures"), _t(spark, tables_dir, "venues"), _t(spark, tables_dir, "city_queue"), out
+        _t(spark, tables_dir, "captures"), _t(spark, tables_dir, "venues"), _t(spark, tables_dir, "city_queue"),
+        _t(spark, tables_dir, "run_logs"), out,
     )
 
 
+def listing_crawl_load_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One completed or error log row per crawled run; appends them to a run-log table."""
+    out = crawl.Outputs(output_dir(spark, out_dir, "listing_crawl_load_logs"))
+    return crawl.run_log_rows(_t(spark, tables_dir, "captures"), out)
+
+
+def coverage_requeue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Listed venues that crawls found per queued city; cities below the coverage goal are queued again."""
+    out = crawl.Outputs(output_dir(spark, out_dir, "coverage_requeue"))
+    return crawl.coverage_requeue(_t(spark, tables_dir, "captures"), _t(spark, tables_dir, "city_queue"), out)
+
+
 def service_crawl_insert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The web-service crawl flow for first pages; writes venues, events, logs and alerts."""
     out = crawl.Outputs(output_dir(spark, out_dir, "service_crawl_insert"))

@@ -25,7 +25,9 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 def write_headed_csv(
     df: DataFrame, path: str, order: list | None = None, drop: list[str] | None = None
 ) -> str | None:
-    """Headed UTF-8 CSV; fields with commas or quotes are quoted and quotes doubled.
+    """Headed UTF-8 CSV; fields with commas, quotes or line breaks are quoted and quotes doubled.
+
+    Values keep padding spaces, and time stamps their microseconds.
 
     Rows keep ``order`` across part files (range-partitioned sort); columns in
     ``drop`` serve the order only and are not written.  Nothing is written
@@ -36,8 +38,9 @@ def write_headed_csv(
     out = df.orderBy(*order) if order else df
     if drop:
         out = out.drop(*drop)
-    out.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"').option(
-        "encoding", "UTF-8"
+    out.write.mode("errorifexists").options(
+        header=True, quote='"', escape='"', encoding="UTF-8", ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     ).csv(path)
     return path
 

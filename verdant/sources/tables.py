@@ -24,14 +24,13 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
 def read_headed_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a headed UTF-8 CSV (catalog or queue file) with an explicit schema.
 
-    Quotes are doubled inside quoted fields, as the writers produce them.
+    Quotes are doubled inside quoted fields, which may hold line breaks, as
+    the writers produce them; empty text is read as NULL.  One task reads a
+    file, so large tables should come in several files.
     """
     return (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("mode", "FAILFAST")
+        .options(header=True, quote='"', escape='"', encoding="UTF-8", mode="FAILFAST", multiLine=True, emptyValue="")
         .csv(path)
+        .replace("", None)
     )
