@@ -404,6 +404,7 @@ def validate_venues_model(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Card-profile venues checked against the record model's rules; writes the quarantine."""
     rows = profiles.extract_venues_card(_t(spark, tables_dir, "captures"))
     checked = rows.withColumn("reasons", conform.model_rule_reasons()).withColumn("valid", F.size("reasons") == 0)
+    checked = checkpointed(checked)  # the quarantine and the result share one parse
     sinks.write_table(checked.filter(~F.col("valid")), output_dir(spark, out_dir, "card_quarantine"))
     return checked.select("capture_id", "position", "id", "reasons", "valid")
 

@@ -48,24 +48,16 @@ def extract_json_ld(detail_pages: DataFrame) -> DataFrame:
         F.coalesce(kind.startswith("OBJECT"), F.lit(False)).alias("is_object"),
         is_list.alias("is_list"), ld_type.alias("ld_type"), items.alias("items"),
     )
-    invalid = staged.filter(~F.col("valid")).select(
-        "page_id", "venue_id", "block", F.lit(0).alias("item"), F.lit(None).cast("string").alias("ld_type"),
-        F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("name"), "valid",
-    )
-    single = staged.filter(F.col("valid") & F.col("is_object") & ~F.col("is_list")).select(
-        "page_id", "venue_id", "block", F.lit(0).alias("item"), "ld_type",
-        F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("name"), "valid",
-    )
-    listed = staged.filter(F.col("valid") & F.col("is_object") & F.col("is_list")).select(
-        "page_id", "venue_id", "block", "ld_type", "valid", F.posexplode("items").alias("i", "e")
-    )
+    whole = F.array(F.struct(F.lit(0).alias("item"), F.lit(None).cast("variant").alias("e")))
+    numbered = F.transform("items", lambda e, i: F.struct((i + 1).cast("int").alias("item"), e.alias("e")))
+    entries = F.when(~F.col("valid"), whole).when(F.col("is_object"), F.when(F.col("is_list"), numbered).otherwise(whole))
+    rows = staged.select("page_id", "venue_id", "block", "ld_type", "valid", F.inline(entries))
     pos = F.try_variant_get(F.col("e"), "$.position", "variant")
     position = F.when(F.schema_of_variant(pos).isin(*_INT_KINDS), F.try_variant_get(pos, "$", "int"))
-    items_rows = listed.select(
-        "page_id", "venue_id", "block", (F.col("i") + 1).cast("int").alias("item"), "ld_type",
-        position.alias("position"), F.try_variant_get(F.col("e"), "$.name", "string").alias("name"), "valid",
+    return rows.select(
+        "page_id", "venue_id", "block", "item", "ld_type", position.alias("position"),
+        F.try_variant_get(F.col("e"), "$.name", "string").alias("name"), "valid",
     )
-    return invalid.unionByName(single).unionByName(items_rows)
 
 
 def extract_details(detail_pages: DataFrame, venues: DataFrame) -> DataFrame:

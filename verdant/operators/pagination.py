@@ -31,10 +31,12 @@ def listing_page_rows(
     """One row per stored page with its extracted venues as an array.
 
     Columns: capture_id, run_id, full_path, page_number, fetched_at,
-    has_next, error, venues (array of field structs), rows.
+    has_next, error, venues (array of field structs), rows.  Pages past the
+    profile's cap are never kept, so their bodies are not parsed.
     """
-    pages = parse_listing_pages(captures)
     prof = PROFILES[profile] if isinstance(profile, str) else profile
+    within_cap = F.col("page_number") <= PAGE_CAP[prof.name]
+    pages = parse_listing_pages(captures.withColumn("body", F.when(within_cap, F.col("body"))))
     venues = venue_array(F.col("elements"), prof, only)
     return pages.select(
         "capture_id",

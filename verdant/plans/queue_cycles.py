@@ -35,7 +35,8 @@ def scheduling_cycle(queue: DataFrame, out: Outputs, k: int = 3, as_of: datetime
         ts_lit(as_of).alias("ts"),
     )
     sinks.write_table(events, out.path("status_events"), mode="append")
-    plan = queue_ops.plan_requests(queue).join(F.broadcast(claimed.select("id", "rank")), "id")
+    chosen = queue.join(F.broadcast(claimed.select("id")), "id", "left_semi")
+    plan = queue_ops.plan_requests(chosen).join(F.broadcast(claimed.select("id", "rank")), "id")
     result = plan.select("rank", "id", "full_path", "page", "url_plain", "url_encoded")
     sinks.write_table(result, out.path("request_plan"))
     return result
@@ -50,8 +51,8 @@ def retry_cycle(logs: DataFrame, queue: DataFrame, out: Outputs, as_of: datetime
             F.struct("attempt", "started_at", "id"),
         ).alias("p")
     )
-    completed = logs.filter(F.col("status") == "completed").select(
-        F.col("city_path").alias("c_path"), F.col("started_at").alias("c_started")
+    completed = logs.filter(F.col("status") == "completed").groupBy(F.col("city_path").alias("c_path")).agg(
+        F.max("started_at").alias("c_started")
     )
     later_success = latest.join(
         completed,
