@@ -211,11 +211,7 @@ def nest_venues(venues: DataFrame) -> DataFrame:
     listing = F.struct(
         F.col("venue_id").alias("id"),
         name.alias("name"),
-        F.concat(
-            F.regexp_replace(F.regexp_replace(F.lower(name), r"[^a-z0-9\s-]", ""), r"\s+", "-"),
-            F.lit("-"),
-            F.col("venue_id"),
-        ).alias("slug"),
+        slug(name, F.col("venue_id")).alias("slug"),
         F.col("type").alias("category"),
         F.struct(
             F.struct(
@@ -241,7 +237,7 @@ def nest_venues(venues: DataFrame) -> DataFrame:
     return venues.select("id", "venue_id", record.alias("record"), listing.alias("listing"))
 
 
-PHONE_PATTERN = r"^[+]?[0-9\s\-().]{7,}$"
+PHONE_PATTERN = r"^\+?[\d\s\-\(\)]+$"
 URL_PATTERN = r"^https?://[^\s/$.?#].[^\s]*$"
 STRICT_CATEGORIES = ("vegan", "vegetarian", "veg-options")
 
