@@ -163,7 +163,6 @@ def test_nearest_vectors_equal_brute_force(spark):
 
 def test_language_scores_equal_counts(spark, rows, monkeypatch):
     monkeypatch.setattr(perplexity, "NEAR_WORDS", 120)
-    monkeypatch.setattr(perplexity, "DISHES", 16)
     docs = frame(spark, rows)
     train = [r for r in rows if r[0] is not None and zlib.crc32(str(r[0]).encode()) % 10]
     counts = Counter(w for r in train for w in [*words(r[1]), None])
@@ -179,9 +178,25 @@ def test_language_scores_equal_counts(spark, rows, monkeypatch):
     assert perplexity.with_scores(docs.limit(3), docs.limit(0)).count() == 3
 
 
-def test_context_model_is_a_distribution():
-    counts = np.random.default_rng(0).poisson(0.7, (6, 40))
-    assert np.allclose(perplexity.context_model(counts).sum(axis=1), 1, atol=1e-4)
+def test_next_words_are_a_distribution(spark, rows):
+    words, pairs, unknown = perplexity.pair_model(frame(spark, rows).select("text"))
+    words, gains = {r.key: r for r in words.collect()}, {}
+    for r in pairs.collect():
+        gains.setdefault(r.before, {})[r.word] = 10**r.gain
+    assert gains.keys() == words.keys() and len(words) > 300
+    for before, gain in gains.items():
+        back_off = (perplexity.STRENGTH + perplexity.DISCOUNT * words[before].opened) / (perplexity.STRENGTH + words[before].n)
+        whole = back_off * (unknown + sum(w.share * gain.get(k, 1) for k, w in words.items()))
+        assert math.isclose(whole, 1, rel_tol=1e-6)
+
+
+def test_rare_words_are_scored_by_the_word_before(spark):
+    # 20,000 words, each always followed by the same one; all of them end alike
+    pairs = [f"a{k}xx b{k}xx" for k in range(10_000)]
+    training = [(k, " ".join(pairs[k : k + 100] * 3), None) for k in range(0, 10_000, 100)]
+    docs = [(1, " ".join(pairs[:50]), None), (2, " ".join(f"a{k}xx b{k + 50}xx" for k in range(50)), None)]
+    score = {r.doc_id: r.score for r in perplexity.with_scores(frame(spark, docs), frame(spark, training)).collect()}
+    assert score[1] > score[2] + 50
 
 
 def test_classifiers_on_held_out_texts(spark):
