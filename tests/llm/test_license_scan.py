@@ -2,8 +2,24 @@
 
 from __future__ import annotations
 
+import pytest
+
 from verdant.llm.license_scan import licenses_of, with_licenses
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+
 
 def test_rules_and_odd_rows(spark):
     mit = (
@@ -18,3 +34,12 @@ def test_rules_and_odd_rows(spark):
     assert found == {0: ["Apache-2.0"], 1: ["MIT"], 2: [], 3: [], 4: [], 5: ["all rights reserved", "CC-BY-NC-4.0"], 6: []}
     span = licenses_of(texts[0])[0]
     assert texts[0][span["start"] : span["end"]] == "Licensed under the Apache License, Version 2.0"
+
+
+@pytest.mark.parametrize("leader", ["", "# ", " * ", "// "])
+def test_wrapped_text(leader):
+    text = "import os\n\n" + "\n".join(leader + line for line in MIT.split("\n")) + "\n\nprint(1)\n"
+    (found,) = licenses_of(text)
+    assert found["license"] == "MIT"
+    span = text[found["start"] : found["end"]]
+    assert span.startswith(f"{leader}Permission".lstrip()) and span.endswith("NONINFRINGEMENT")
