@@ -52,15 +52,47 @@ def _creative_commons() -> dict[str, str]:
 NAMES = {
     "MIT": "(?:mit|expat)",
     "Apache-2.0": rf"(?:apache(?: software)?(?: {_LICENSE})? (?:version |v ?)?2(?: 0)?|asl 2 0)",
+    "AGPL-3.0": _gnu("affero ", "agpl", "3.0"),
+    "LGPL-3.0": _gnu("lesser ", "lgpl", "3.0"),
+    "LGPL-2.1": _gnu("lesser ", "lgpl", "2.1"),
+    "LGPL-2.0": _gnu("(?:library|lesser) ", "lgpl", "2.0"),
     "GPL-3.0": _gnu("", "gpl", "3.0"),
+    "GPL-2.0": _gnu("", "gpl", "2.0"),
+    "MPL-2.0": rf"(?:mozilla public {_LICENSE}|mpl)(?: mpl)? (?:version |v ?)?2(?: 0)?",
+    "MPL-1.1": rf"(?:mozilla public {_LICENSE}|mpl)(?: mpl)? (?:version |v ?)?1 1",
+    "BSD-3-Clause": "(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd)",
+    "BSD-2-Clause": "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|(?:simplified|freebsd) bsd)",
+    "0BSD": "(?:0bsd|bsd zero clause|zero clause bsd)",
+    "ISC": "isc",
+    "CC0-1.0": "(?:creative commons |cc )?(?:cc0|zero)(?: (?:version |v ?)?1 0)?",
     **_creative_commons(),
+    "Unlicense": "unlicense",
+    # no version is given
+    "AGPL": rf"(?:gnu )?(?:affero general public {_LICENSE}|agpl)",
+    "LGPL": rf"(?:gnu )?(?:lesser general public {_LICENSE}|lgpl)",
+    "GPL": rf"(?:gnu )?(?:general public {_LICENSE}|gpl)",
+    "Apache": "apache",
+    "BSD": "bsd(?: style)?",
 }
 # Identifier and normalised wording of each known sentence of licence texts.
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-condition": "the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all copies",
     "mit-warranty": "the software is provided as is without warranty of any kind",
+    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that",
+    "0bsd-grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)",
+    "isc-warranty": "the software is provided as is and (?:[a-z0-9]+ ){1,12}?disclaims? all warranties",
+    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that",
+    "bsd-source": "redistributions of source code must retain the above copyright notice",
+    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
+    "bsd-names": "(?:neither the names? of|the names? of) (?:[a-z0-9]+ ){1,30}?(?:may|must) (?:not )?be used to endorse or promote products",
+    "bsd-adverts": "all advertising materials mentioning features or use of this software must display",
+    "bsd-warranty": "this software is provided by (?:[a-z0-9]+ ){1,20}?as is and any express or implied warranties",
+    "unlicense-grant": "this is free and unencumbered software released into the public domain",
+    "cc0-waiver": "to the extent possible under law (?:[a-z0-9]+ ){1,20}?waived all copyright and related or neighboring rights",
     "gnu-end": "end of terms and conditions",
+    "lgpl-3-end": "permanent authorization for you to choose that version for the library",
+    "mpl-end": "this source code form is incompatible with secondary licenses as defined by the mozilla public license v 2 0",
     "cc-end": "creative commons (?:may be contacted at creativecommons org|is not a party to this document and has no duty)",
     "reserved": "(?<!not )all rights (?:are )?reserved",
 }
@@ -74,8 +106,17 @@ def _full(title: str, end: str) -> str:
 # Licence and the identifiers it needs in a row; earlier rules come first.
 RULES = [
     *[(name, _full(name, "gnu-end")) for name in ("Apache-2.0", "AGPL-3.0", "LGPL-2.1", "LGPL-2.0", "GPL-3.0", "GPL-2.0")],
+    ("LGPL-3.0", _full("LGPL-3.0", "lgpl-3-end")),
+    ("MPL-2.0", _full("MPL-2.0", "mpl-end")),
     *[(name, _full(name, "cc-end")) for name in NAMES if name.startswith("CC")],
     ("MIT", "(?:title:MIT )?(?:reserved )?mit-grant mit-condition mit-warranty "),
+    ("ISC", "(?:title:ISC )?(?:reserved )?isc-grant isc-warranty "),
+    ("0BSD", "(?:title:0BSD )?(?:reserved )?0bsd-grant isc-warranty "),
+    ("BSD-4-Clause", r"(?:title:BSD\S* )?(?:reserved )?bsd-grant bsd-source bsd-binary bsd-adverts bsd-names bsd-warranty "),
+    ("BSD-3-Clause", r"(?:title:BSD\S* )?(?:reserved )?bsd-grant bsd-source bsd-binary bsd-names bsd-warranty "),
+    ("BSD-2-Clause", r"(?:title:BSD\S* )?(?:reserved )?bsd-grant bsd-source bsd-binary bsd-warranty "),
+    ("Unlicense", "(?:title:Unlicense )?unlicense-grant "),
+    ("CC0-1.0", "cc0-waiver "),
     ("all rights reserved", "reserved "),
     *[(name, rf"(?:title|notice):{re.escape(name)} ") for name in NAMES],
 ]
