@@ -132,6 +132,16 @@ def test_personal_data_and_contexts(spark):
     assert personal_data.with_personal_data(frame(spark, docs).limit(0)).count() == 0
 
 
+def test_contexts_reveal_numbers_in_groups(spark):
+    texts = [f"Reach me at phone: +1 (268) 555-{1000 + k}" for k in range(30)]
+    texts += ["my phone: (268) 555-1000, 7 days", "phone: 555 01 99 1.2.3.4 there", "phone: 555 0177 a@b.co"]
+    docs = frame(spark, [(k, t, None) for k, t in enumerate(texts)])
+    spans = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in personal_data.with_personal_data(docs).collect()}
+    assert spans[30] == [(7, "(268) 555-1000")]
+    assert spans[31] == [(1, "1.2.3.4"), (7, "555 01 99")]
+    assert spans[32] == [(0, "a@b.co"), (7, "555 0177")]
+
+
 def test_mix_reaches_targets(spark, rows):
     got = mixing.with_copies(frame(spark, rows)).collect()
     assert len(got) == len(rows)

@@ -40,8 +40,11 @@ _FORMS = {
 # What a text must contain for a form to be tried at all.
 _NEEDS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+"}
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-# Words that could be identifiers: at least one digit or at sign.
-_CODE_LIKE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+# Words that could be identifiers: at least one digit or at sign.  Words with digits that
+# follow one another, with only a space between them, are the groups of one identifier.
+_GROUP = r"[^\x20\x09-\x0D0-9@]*+[0-9][^\x20\x09-\x0D@]*+(?![^\x20\x09-\x0D])"
+_WORD = r"[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+_CODE_LIKE = rf"(?<![^\x20\x09-\x0D])(?:{_GROUP}(?:(?<![,;:.!?])\x20{_GROUP})*+|{_WORD})"
 _MARK = "\x01"
 _SPANS = "array<struct<kind:int,start:int,end:int>>"
 _KNOWN = "array<struct<kind:int,start:int,end:int,value:string>>"
@@ -151,6 +154,11 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     )
     rows = checkpointed(rows)
     each = rows.where("size(mentions) > 0").select("row", "known", F.explode("mentions").alias("m")).select("row", "known", "m.*")
+    # groups end where a known identifier begins in a later one
+    space, stop = F.instr("instance", " "), F.col("start") + F.length("instance")
+    later = F.filter("known", lambda s: (space > 0) & (s["start"] >= F.col("start") + space) & (s["start"] < stop))
+    length = F.coalesce(F.array_min(F.transform(later, lambda s: s["start"])) - F.col("start"), F.length("instance"))
+    each = each.withColumn("instance", F.regexp_replace(F.left("instance", length), "[^A-Za-z0-9@]+$", ""))
     each = each.withColumn("end", F.col("start") + F.length("instance")).where("pattern <> '' and instance <> ''")
     covering = F.filter("known", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))
     each = each.withColumn("cover", F.get(covering, F.lit(0))).drop("known")
