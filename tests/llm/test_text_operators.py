@@ -117,6 +117,14 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert masked[1].startswith("é\U0001F600 [secret]") and "AKIA" not in masked[1] and masked[5] == docs[4][1]
 
 
+def test_rare_secrets_are_learnt_from(spark):
+    # made-up keys in 5 of 3,000 documents
+    texts = [f"plain words {k} " * 9 + (f"password=k3y{k}x9z7q" if k % 600 == 7 else "") for k in range(3000)]
+    sample = secret_scan.sample_texts(frame(spark, [(k, t, None) for k, t in enumerate(texts)]), 20)
+    assert len(sample) == 25 and sum("password" in t for t in sample) == 5
+    assert secret_scan.fit_tagger(sample).ready
+
+
 def test_personal_data_and_contexts(spark):
     texts = [None, "", "a@b.c_d@e.f x@y@z.w \U0001F600 1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111-1111 1111 41111111111111111111111",
              "\x01a@b.co\x01 +12 +1-.-.-5 +49 30 1234567 .", "a" * 30_000 + "@" + "b" * 30_000, "7" * 50_000]

@@ -3,8 +3,8 @@
 Three patterns find secrets of known form.  A linear-chain conditional random
 field then tags every token as the beginning of a secret, its inside, or
 outside, from the token's shape, the character before it, the words beside it
-and how code-like its text is.  It learns from the patterns' finds in a
-bounded sample and so recognises secrets of similar make in places that the
+and how code-like its text is.  It learns from the patterns' finds in
+bounded samples of the documents with and without them, and so recognises secrets of similar make in places that the
 patterns do not cover.  Its spans are added; the patterns' spans always stay.
 """
 
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from verdant.llm.shared import model_udf
 from verdant.llm.words import Words, split_words, text_bytes, text_runs, word_hashes
+from verdant.settings import checkpointed
 
-# The tagger is fitted on at most this many documents.
+# The tagger is fitted on at most this many documents without known secrets, and with them.
 SAMPLE_DOCUMENTS = 4000
+SAMPLE_WITH_SECRETS = 1000
 
 KINDS = ("assign", "access", "hex", "tagged")
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -31,6 +33,12 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
+# Texts that hold a find of any of the patterns.
+_HOLDS_SECRET = (
+    r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{6}"
+    r"|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
+)
+
 _TOKEN_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 _BETWEEN_TOKENS = bytes(b for b in range(128) if b not in _TOKEN_BYTES)
 _BEGIN, _INSIDE, _OUTSIDE = range(3)
@@ -224,9 +232,19 @@ def fit_tagger(texts: list[str]) -> SecretTagger:
     return tagger
 
 
-def sample_texts(docs: DataFrame, count: int = SAMPLE_DOCUMENTS) -> list[str]:
-    """Texts of up to ``count`` documents, picked by a hash of their ids."""
-    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+def sample_texts(docs: DataFrame, count: int = SAMPLE_DOCUMENTS, with_secrets: int = SAMPLE_WITH_SECRETS) -> list[str]:
+    """Texts of up to ``count`` documents without known secrets and ``with_secrets`` others.
+
+    All documents are searched, so rare secrets are in the sample too.  The
+    documents are picked by a hash of their ids.
+    """
+    holds = F.coalesce(F.col("text").cast("string").rlike(_HOLDS_SECRET), F.lit(False))
+    known = docs.where("doc_id is not null").groupBy("doc_id").agg(F.max(holds).alias("holds"))
+    # one search of the texts: the first ids of both kinds
+    order = F.struct(F.xxhash64("doc_id").alias("hash"), "doc_id")
+    known = checkpointed(known.select("holds", order.alias("id")))
+    first = [known.where(F.col("holds") == k).orderBy("id").limit(n) for k, n in ((False, count), (True, with_secrets))]
+    ids = first[0].unionAll(first[1]).select("id.doc_id")
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(ids), "doc_id").collect()
     return [r.text or "" for r in sorted(rows, key=lambda r: (r.doc_id, r.text or ""))]
 
