@@ -133,12 +133,12 @@ def top_products(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def integer_vectors(embeddings: DataFrame) -> DataFrame:
-    """Components x as floor(256 * x).  Rows without id, NULL vectors and vectors with a NULL
-    or non-finite component take no part."""
+def integer_vectors(embeddings: DataFrame, *keep: str) -> DataFrame:
+    """Components x as floor(256 * x), with the id and the columns in ``keep``.  Rows without id,
+    NULL vectors and vectors with a NULL or non-finite component take no part."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = embeddings.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
-    return usable.select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("v"))
+    return usable.select("vec_id", *keep, F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("v"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
