@@ -1,81 +1,52 @@
-"""Venue change timeline across successive runs of each city.
+"""Venue change timeline: what changed for each venue from one run of its city to the next.
 
-Observations are the kept paged rows of every run.  Each venue's
-observations are numbered in run order with a distributed rank and joined to
-their predecessor on (venue_id, number), so no venue's whole history has to
-sit in one task.  Disappearance
-compares each run of a city with that city's next complete run (found with a
-distributed prefix count and a rank join, not a per-city window): a run is
-complete when its crawl ended on a short page, so a crawl cut short by a
-failure never reports venues as gone.
+A venue's successive sightings are compared with each other.  Between them, a
+complete run without the venue counts as a disappearance, and the next sighting
+as a return (see ``verdant.operators.sightings``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.ranking import prefix_count_within, rank_within
-from verdant.operators.pagination import FULL_PAGE, kept_rows_of, marked_pages
-from verdant.settings import checkpointed
+from verdant.operators.sightings import Sightings, sightings, with_gone_at, with_neighbours
 
 
-def venue_change_timeline(captures: DataFrame) -> DataFrame:
-    marked = checkpointed(marked_pages(captures, "paged"))
-    kept = kept_rows_of(marked)
-    runs = marked.filter("kept").groupBy("run_id").agg(
-        F.min("full_path").alias("full_path"),
-        F.min("fetched_at").alias("run_started"),
-        F.bool_or(F.col("rows") < FULL_PAGE).alias("complete"),
-    )
-    obs = kept.groupBy("run_id", "venue_id").agg(
-        F.min_by(F.struct("rating", "review_count", "price_range", "name", "fetched_at"),
-                 F.struct("page_number", "position")).alias("o")
-    ).join(runs, "run_id")
-    obs = checkpointed(rank_within(obs, "venue_id", [F.col("run_started"), F.col("run_id")], name="seq"))
-    # the previous observation of a venue is the row with the same venue and seq - 1: an
-    # equi-join on (venue_id, seq), so a venue seen in very many runs spreads over many keys
-    previous = obs.select("venue_id", (F.col("seq") + 1).alias("seq"), F.col("o").alias("prev"))
-    seq = obs.join(previous, ["venue_id", "seq"], "left").select(
-        "venue_id", "run_id", "full_path", "run_started", "o.*", "prev"
+def _event(kind: str, happened: Column, old: Column, new: Column, at: str = "happened_at", run: str = "run_id") -> Column:
+    return F.when(
+        happened,
+        F.struct(
+            F.lit(kind).alias("event"), F.col(run).alias("run_id"), F.col(at).alias("happened_at"),
+            old.cast("string").alias("old_value"), new.cast("string").alias("new_value"),
+        ),
     )
 
-    def event(kind, cond, old, new):
-        return F.when(cond, F.struct(F.lit(kind).alias("event"), old.cast("string").alias("old_value"),
-                                     new.cast("string").alias("new_value")))
-
-    prev = F.col("prev")
-    events = F.array_compact(F.array(
-        event("first_seen", prev.isNull(), F.lit(None), F.col("name")),
-        event("price_changed", prev.isNotNull() & ~prev["price_range"].eqNullSafe(F.col("price_range")),
-              prev["price_range"], F.col("price_range")),
-        event("rating_changed", prev.isNotNull() & ~prev["rating"].eqNullSafe(F.col("rating")),
-              prev["rating"], F.col("rating")),
-        event("reviews_changed", prev.isNotNull() & ~prev["review_count"].eqNullSafe(F.col("review_count")),
-              prev["review_count"], F.col("review_count")),
-    ))
-    changes = seq.select("venue_id", "run_id", "full_path", F.col("run_started").alias("at"),
-                         F.explode(events).alias("e")).select("venue_id", "run_id", "full_path", "at", "e.*")
 
-    # next complete run of the same city: with c = complete runs up to and including a run,
-    # it is the city's complete run number c + 1 (both found without a per-city window)
-    run_order = [F.col("run_started"), F.col("run_id")]
-    counted = prefix_count_within(runs, "full_path", run_order, F.col("complete"), "_c")
-    complete_seq = rank_within(runs.filter("complete"), "full_path", run_order, name="_n").select(
-        F.col("full_path").alias("_p"), F.col("_n"), F.col("run_id").alias("next_run"),
-        F.col("run_started").alias("next_started"),
+def changes_of(seen: Sightings) -> DataFrame:
+    """One row per venue and change: first_seen, returned, disappeared, price_changed,
+    rating_changed and reviews_changed, with the run that showed it and when that was."""
+    rows = with_gone_at(with_neighbours(seen.venues), seen.runs)
+    previous, none = F.col("previous"), F.lit(None)
+
+    def changed(kind: str, field: str) -> Column:
+        differs = previous.isNotNull() & ~previous[field].eqNullSafe(F.col(field))
+        return _event(kind, differs, previous[field], F.col(field))
+
+    events = F.array_compact(
+        F.array(
+            _event("first_seen", previous.isNull(), none, F.col("name")),
+            _event("returned", F.col("returned"), none, F.col("name")),
+            changed("price_changed", "price_range"),
+            changed("rating_changed", "rating"),
+            changed("reviews_changed", "review_count"),
+            _event("disappeared", F.col("gone_at").isNotNull(), F.col("name"), none, "gone_at", "gone_run"),
+        )
     )
-    next_run = counted.join(
-        complete_seq, (F.col("full_path") == F.col("_p")) & (F.col("_n") == F.col("_c") + 1)
-    ).select("run_id", "next_run", "next_started")
-    seen = obs.select("venue_id", "run_id")
-    gone = (
-        obs.select("venue_id", "run_id", "full_path", F.col("o.name").alias("name"))
-        .join(next_run, "run_id")
-        .join(seen.select("venue_id", F.col("run_id").alias("next_run")), ["venue_id", "next_run"], "left_anti")
+    return rows.select("full_path", "venue_id", F.explode(events).alias("e")).select(
+        "full_path", "venue_id", "e.run_id", "e.happened_at", "e.event", "e.old_value", "e.new_value"
     )
-    disappeared = gone.select(
-        "venue_id", F.col("next_run").alias("run_id"), "full_path", F.col("next_started").alias("at"),
-        F.lit("disappeared").alias("event"), F.col("name").alias("old_value"), F.lit(None).cast("string").alias("new_value"),
-    ).dropDuplicates(["venue_id", "run_id"])
-    return changes.unionByName(disappeared)
+
+
+def venue_change_timeline(captures: DataFrame) -> DataFrame:
+    return changes_of(sightings(captures))
