@@ -19,21 +19,24 @@ from verdant.operators import (
     catalog,
     conform,
     details,
+    history,
     markup,
+    menus,
     merge,
     pagination,
     profiles,
     run_outputs,
     run_reports,
     seeds,
+    sightings,
     timeline,
 )
 from verdant.operators import logs as log_ops
 from verdant.operators import queue as queue_ops
 from verdant.operators import venue_reports
-from verdant.plans import crawl, monitoring, queue_cycles, refresh
+from verdant.plans import crawl, monitoring, queue_cycles, records, refresh
 from verdant.settings import checkpointed, output_dir
-from verdant.sources import envelopes, sinks
+from verdant.sources import envelopes, saved_pages, sinks
 from verdant.sources.tables import read_table
 from verdant.streaming import capture_ingest, queue_status, run_health
 
@@ -80,6 +83,11 @@ def extract_venues_rendered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.extract_venues_rendered(_t(spark, tables_dir, "captures"))
 
 
+def extract_venues_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Venue fields under the two remaining rendered-page selector sets."""
+    return profiles.extract_venues_trials(_t(spark, tables_dir, "captures"))
+
+
 def extract_venues_rich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The richest listing field set: image, description, badges, category, price icons, hours colour, notes."""
     return profiles.extract_venues_rich(_t(spark, tables_dir, "captures"))
@@ -549,6 +557,30 @@ def extract_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return details.extract_details(_t(spark, tables_dir, "detail_pages"), _t(spark, tables_dir, "venues"))
 
 
+def menu_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dishes added, removed or repriced between successive pages of a venue."""
+    return menus.menu_changes(_t(spark, tables_dir, "venue_pages"))
+
+
+def venue_record_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete venue records from saved listing and detail pages, accepted or quarantined."""
+    out = crawl.Outputs(output_dir(spark, out_dir, "venue_records"))
+    return records.venue_record_build(_t(spark, tables_dir, "listing_pages"), _t(spark, tables_dir, "venue_pages"), out)
+
+
+def detail_phase_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored venues filled from their detail pages, and the visits still to make."""
+    out = crawl.Outputs(output_dir(spark, out_dir, "detail_phase"))
+    tables = (_t(spark, tables_dir, n) for n in ("venues", "city_queue", "venue_pages"))
+    return records.detail_phase_load(*tables, out)
+
+
+def saved_page_load(spark: SparkSession, tables_dir: str, pages_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Venues of a folder of saved listing pages, merged into the stored table."""
+    out = crawl.Outputs(output_dir(spark, out_dir, "saved_pages"))
+    return records.saved_page_load(saved_pages.read_saved_pages(spark, pages_dir), _t(spark, tables_dir, "venues"), out)
+
+
 def venue_url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review URLs from detail pages and cards, marked valid or not."""
     cards_df = profiles.extract_venues_card(_t(spark, tables_dir, "captures"))
@@ -621,10 +653,31 @@ def monitoring_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def venue_change_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per venue, first sightings, price and rating changes and disappearances across runs."""
+    """Per venue, first sightings, changes, disappearances and returns across runs."""
     return timeline.venue_change_timeline(_t(spark, tables_dir, "captures"))
 
 
+def _all_sightings(spark: SparkSession, tables_dir: str) -> sightings.Sightings:
+    return sightings.sightings(_t(spark, tables_dir, "captures").unionByName(_t(spark, tables_dir, "recrawls")))
+
+
+def venue_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None, history_dir: str | None = None) -> DataFrame:
+    """Dated history of all venues, written as a table.
+
+    ``history_dir`` is an earlier history; the captures then have to be of later runs and extend it.
+    """
+    known = spark.read.parquet(history_dir) if history_dir else None
+    path = output_dir(spark, out_dir, "venue_history")
+    sinks.write_table(history.venue_history(_all_sightings(spark, tables_dir), known), path)
+    return spark.read.parquet(path)
+
+
+def city_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly venue counts and changes per city."""
+    seen = _all_sightings(spark, tables_dir)
+    return history.city_trends(timeline.changes_of(seen), history.venue_history(seen), seen.runs)
+
+
 def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catalog, queue rebuild, listing load, queue updates and reports in one run."""
     out = crawl.Outputs(output_dir(spark, out_dir, "full_refresh"))

@@ -22,19 +22,23 @@ from verdant.functions.fields import (
     coordinate_pair,
     first_decimal,
     first_int,
+    json_document,
     nonempty,
     paged_coordinates,
     path_parts,
     price_level,
+    split_tags,
     title_case,
     utrim,
 )
+from verdant.functions.html import with_elements
 from verdant.functions.select import (
     any_of,
     attr,
     attr_equals,
     first,
     first_match,
+    has_attr,
     has_class,
     href_contains,
     href_starts,
@@ -50,6 +54,7 @@ from verdant.operators.cards import (
     card_array,
     explode_card_rows,
     parse_listing_pages,
+    spread,
 )
 from verdant.settings import SITE
 
@@ -185,6 +190,15 @@ def absolute_url(href: Column, site: str = SITE) -> Column:
     )
 
 
+def rendered_rating(desc: Column) -> Column:
+    """Rating from the first rating element's title, else from its text."""
+    rated = first(
+        desc,
+        any_of(has_class("rating-stars"), lambda e: F.coalesce(attr(e, "class").contains("rating"), F.lit(False))),
+    )
+    return F.coalesce(first_decimal(attr(rated, "title")), first_decimal(utrim(rated["raw"])))
+
+
 def rendered_fields(card: Column, desc: Column, position: Column) -> dict[str, Column]:
     def raw_text(el: Column) -> Column:
         return utrim(el["raw"])
@@ -197,11 +211,6 @@ def rendered_fields(card: Column, desc: Column, position: Column) -> dict[str, C
         href_contains("/reviews/"),
     )
     name_text = raw_text(name_el)
-    rating_el = first(
-        desc,
-        any_of(has_class("rating-stars"), lambda e: F.coalesce(attr(e, "class").contains("rating"), F.lit(False))),
-    )
-    rating = F.coalesce(first_decimal(attr(rating_el, "title")), first_decimal(raw_text(rating_el)))
     address_el = first_match(
         desc, tag_is("span", "venue-list-item-address"), has_class("venue-list-item-address"), has_class("address")
     )
@@ -212,14 +221,29 @@ def rendered_fields(card: Column, desc: Column, position: Column) -> dict[str, C
             F.concat(F.lit("Unknown Restaurant "), position.cast("string"))
         ),
         "url": absolute_url(attr(name_el, "href")),
-        "rating": rating,
+        "rating": rendered_rating(desc),
         "address": raw_text(address_el),
     }
 
 
+def hours_status(hours: Column) -> Column:
+    """Opening status by the colour class of an hours element; closed without one."""
+    classes = hours["classes"]
+    return (
+        F.when(F.array_contains(classes, "text-green-500"), F.lit("open_now"))
+        .when(F.array_contains(classes, "text-red-500"), F.lit("closed"))
+        .when(F.array_contains(classes, "text-yellow-500"), F.lit("closing_soon"))
+        .otherwise(F.lit("closed"))
+    )
+
+
 def rich_fields(card: Column, desc: Column) -> dict[str, Column]:
-    """Listing fields of the richest listing layout: image, description, badges,
-    category, price icons, hours colour and feature notes."""
+    """All that a listing card tells, in the older and the newer card markup.
+
+    Each field takes the newer markup's element, else the older one's.  The
+    newer markup has the address as text of the maps link, and names the
+    review count only by its brackets.
+    """
     icons = F.filter(desc, within(desc, tag_is("span", "price-range"), tag_is("svg", "price-range-item")))
     lit_icons = F.size(F.filter(icons, lambda e: F.array_contains(e["classes"], "text-yellow-500")))
     hours = first(desc, tag_is("div", "venue-hours-text"))
@@ -230,27 +254,52 @@ def rich_fields(card: Column, desc: Column) -> dict[str, Column]:
         .when(F.array_contains(hours_cls, "text-yellow-500"), F.lit("yellow"))
         .when(hours.isNotNull(), F.lit("other"))
     )
+    top_rated = first(desc, attr_equals("title", "Top Rated Restaurant")).isNotNull()
     badges = F.array_compact(
         F.array(
             F.when(_flag(card, "data-top"), F.lit("top")),
             F.when(_flag(card, "data-new"), F.lit("new")),
             F.when(_flag(card, "data-partner"), F.lit("partner")),
+            F.when(top_rated, F.lit("top_rated")),
         )
     )
-    label = attr(card, "data-type")
+    kind = attr(card, "data-type")
+    link = first_match(desc, tag_is("a", "venue-item-link"), href_contains("/reviews/"))
+    maps = first(desc, href_contains("google.com/maps"))
+    # the older markup's maps link reads "Map"
+    maps_text = F.when(_text(maps).rlike("[0-9,]"), _text(maps))
+    lat, lon = paged_coordinates(attr(maps, "href"))
+    # the innermost element with a bracketed number: an enclosing one also has the rating's text
+    counted = first_match(
+        desc, tag_is("span", "review-count"), lambda e: (e["tag"] == "div") & e["text"].rlike(r"^\([0-9][0-9,]*\)$")
+    )
+    reviews = F.regexp_replace(F.regexp_extract(_text(counted), r"\(([0-9][0-9,]*)", 1), ",", "")
     return {
         "venue_id": attr(card, "data-id"),
         "name": _text(first(desc, attr_equals("data-analytics", "listing-card-title"))),
+        "type": kind,
+        "url": absolute_url(attr(link, "href")),
         "image_url": attr(first(desc, tag_is("img", "card-listing-image")), "src"),
-        "description": _text(first(desc, tag_is("p", "venue-description"))),
+        "description": _text(first_match(desc, tag_is("p", "line-clamp-3"), tag_is("p", "venue-description"))),
         "badges": badges,
-        "category_label": label,
-        "category": category(label),
+        "category_label": F.coalesce(_text(first(desc, tag_is("div", "category-label"))), kind),
+        "category_icon": attr(first(desc, tag_is("img", "category-label-img")), "src"),
+        "category": category(kind),
+        "rating": first_decimal(_text(first_match(desc, tag_is("div", "mr-1"), has_class("venue-rating")))),
+        "review_count": reviews.try_cast("int"),
+        "address": F.coalesce(_text(first(desc, has_class("venue-address"))), maps_text),
+        "latitude": lat,
+        "longitude": lon,
+        "maps_url": attr(maps, "href"),
+        "cuisine_tags": split_tags(_text(first_match(desc, tag_is("div", "line-clamp-2"), tag_is("div", "venue-cuisine")))),
         "price_icons": F.size(icons),
         "price_lit": lit_icons,
         "price_level": F.when(F.size(icons) > 0, price_level(lit_icons)),
         "hours_text": _text(hours),
         "hours_colour": colour,
+        "hours_status": hours_status(hours),
+        "phone": clean_phone(F.substr(attr(first(desc, href_starts("tel:")), "href"), F.lit(5))),
+        "note": _text(first(desc, tag_is("p", "venue-item-note"))),
         "notes": texts(desc, within(desc, has_class("venue-features"), has_class("feature-tag"))),
     }
 
@@ -416,6 +465,82 @@ def extract_venues_rendered(captures: DataFrame) -> DataFrame:
     )
 
 
+# The two remaining selector sets of rendered pages: card sets in order, name link, placeholder name.
+_NAME_LINKS = {
+    "flags": (tag_is("h4", "venue-list-item-name"), has_class("venue-name"), lambda e: e["tag"] == "h4"),
+    "minimal": (lambda e: e["tag"] == "h4", has_class("venue-name")),
+}
+_PLACEHOLDERS = {"flags": "Restaurant ", "minimal": "Unknown Restaurant "}
+_TRIAL_CARDS = {
+    "div.venue-list-item.card-listing": tag_is("div", "venue-list-item", "card-listing"),
+    "div.venue-list-item": tag_is("div", "venue-list-item"),
+    ".card-listing": has_class("card-listing"),
+    "[data-id]": has_attr("data-id"),
+    ".venue-card": has_class("venue-card"),
+    ".restaurant-item": has_class("restaurant-item"),
+}
+
+
+def extract_venues_trials(captures: DataFrame) -> DataFrame:
+    """Venues of rendered pages under the ``flags`` and ``minimal`` selector sets, one row per page, set and card.
+
+    Both take the first match in document order where several selectors name
+    a field.  ``flags`` reads the card's flags and rating; ``minimal`` knows two
+    more kinds of card.  A card without a name gets one from its position.
+    """
+    pages = parse_listing_pages(captures)
+    out = None
+    for profile, ancestors in _NAME_LINKS.items():
+        sets = list(_TRIAL_CARDS.items())[: 4 if profile == "flags" else 6]
+        chosen = F.lit(None).cast("string")
+        for name, selector in reversed(sets):
+            chosen = F.when(F.exists("elements", selector), F.lit(name)).otherwise(chosen)
+        rows = explode_card_rows(
+            pages.withColumn("selector", chosen), *[s for _, s in sets], keep=["capture_id", "selector"], with_raw=True
+        )
+        card, desc = F.col("card"), F.col("desc")
+        in_name = any_of(*[within(desc, a, lambda e: e["tag"] == "a") for a in ancestors], href_contains("/reviews/"))
+        name = utrim(first(desc, in_name)["raw"])
+        placeholder = F.concat(F.lit(_PLACEHOLDERS[profile]), F.col("position").cast("string"))
+        address = any_of(has_class("venue-list-item-address"), has_class("address"), has_class("location"))
+        flags = profile == "flags"
+        found = rows.select(
+            "capture_id",
+            F.lit(profile).alias("profile"),
+            F.col("position").cast("int").alias("position"),
+            "selector",
+            attr(card, "data-id").alias("id"),
+            F.when(nonempty(name), name).otherwise(placeholder).alias("name"),
+            utrim(first(desc, address)["raw"]).alias("address"),
+            (rendered_rating(desc) if flags else F.lit(None).cast("double")).alias("rating"),
+            *[
+                (_flag(card, f"data-{f}") if flags else F.lit(None).cast("boolean")).alias(f"is_{f}")
+                for f in ("top", "new", "partner")
+            ],
+        )
+        out = found if out is None else out.unionByName(found)
+    return out.dropDuplicates(["capture_id", "profile", "position"])
+
+
+def with_list_position(rows: DataFrame) -> DataFrame:
+    """Add ``ld_type`` and ``ld_position`` from the card's JSON-LD script; NULL where it cannot be read."""
+    script = first(F.col("desc"), tag_is("script"))
+    text = F.substr("card_html", script["inner_start"] - F.col("card.start") + 1, script["inner_end"] - script["inner_start"])
+    item = json_document(text)
+    return rows.withColumn("ld_type", F.try_variant_get(item, "$['@type']", "string")).withColumn(
+        "ld_position", F.try_variant_get(item, "$.position", "int")
+    )
+
+
+def listing_page_cards(pages: DataFrame) -> DataFrame:
+    """Rich card rows of saved listing pages (whole HTML documents), with the page's columns."""
+    keep = ["page_id", "full_path", "page_number", "fetched_at"]
+    parsed = with_elements(spread(pages.select(*keep, F.col("body").alias("html"))), "html")
+    rows = with_list_position(explode_card_rows(parsed, ITEM_CARD, keep=keep))
+    fields = rich_fields(F.col("card"), F.col("desc"))
+    return rows.select(*keep, F.col("position").cast("int").alias("position"), *_typed(fields), "ld_type", "ld_position")
+
+
 def extract_venues_rich(captures: DataFrame) -> DataFrame:
     rows = extract_venues(captures, "rich")
     return rows.drop("full_path", "page_number")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions.fields import slug
 from verdant.functions.ranking import global_rank, with_single_row
+from verdant.operators.venue_records import complete_record, strict_reasons
 from verdant.settings import AS_OF, ts_lit
 
 RECENT = timedelta(hours=24)
@@ -171,8 +172,7 @@ def nest_venues(venues: DataFrame) -> DataFrame:
     ``record``: address, coordinates, contact, diet and hours sub-objects with
     the record model's defaults (trimmed name, coordinates only when both are
     present and in range, diet flags from the type label).  ``listing``: the
-    richer listing shape with identity fields and sub-objects for location,
-    ratings, pricing, cuisine, features, media and metadata.
+    complete venue record with its 13 sub-objects, as far as a stored row fills them.
     """
     name = F.regexp_replace(F.coalesce(F.col("name"), F.lit("")), r"(?U)^\s+|\s+$", "")
     lat, lon = F.col("latitude").cast("double"), F.col("longitude").cast("double")
@@ -207,83 +207,20 @@ def nest_venues(venues: DataFrame) -> DataFrame:
         F.coalesce(F.col("cuisine_tags"), F.array().cast("array<string>")).alias("cuisine_tags"),
         F.col("scraped_at").alias("scraped_at"),
     )
-    level = F.length(F.col("price_range"))
-    listing = F.struct(
-        F.col("venue_id").alias("id"),
-        name.alias("name"),
-        slug(name, F.col("venue_id")).alias("slug"),
-        F.col("type").alias("category"),
-        F.struct(
-            F.struct(
-                F.col("address").alias("street"),
-                F.col("city_name").alias("city"),
-                F.col("state_name").alias("state"),
-                F.col("country_code").alias("country"),
-            ).alias("address"),
-            F.struct(lat.alias("latitude"), lon.alias("longitude")).alias("coordinates"),
-        ).alias("location"),
-        F.struct(
-            F.col("rating").cast("double").alias("overall"), F.col("review_count").alias("review_count")
-        ).alias("ratings"),
-        F.struct(level.alias("level"), F.col("price_range").alias("text")).alias("pricing"),
-        F.coalesce(F.col("cuisine_tags"), F.array().cast("array<string>")).alias("cuisine"),
-        F.coalesce(F.col("features"), F.array().cast("array<string>")).alias("features"),
-        F.struct(F.nullif(F.col("phone"), F.lit("")).alias("phone"), F.nullif(F.col("website"), F.lit("")).alias(
-            "website"
-        )).alias("contact"),
-        F.struct(F.col("city_path").alias("city_path"), F.col("page_number").alias("page_number"),
-                 F.col("scraped_at").alias("scraped_at"), F.col("updated_at").alias("updated_at")).alias("metadata"),
-    )
-    return venues.select("id", "venue_id", record.alias("record"), listing.alias("listing"))
-
-
-PHONE_PATTERN = r"^\+?[\d\s\-\(\)]+$"
-URL_PATTERN = r"^https?://[^\s/$.?#].[^\s]*$"
-STRICT_CATEGORIES = ("vegan", "vegetarian", "veg-options")
+    facts = {
+        "street": F.col("address"), "city": F.col("city_name"), "state": F.col("state_name"), "country": F.col("country_code"),
+        "price_level": F.length("price_range"), "phone": F.nullif(F.col("phone"), F.lit("")),
+        "website": F.nullif(F.col("website"), F.lit("")), "amenities": F.col("features"), "category_label": F.col("type"),
+        "ld_position": F.col("page_number"), "fetched_at": F.col("scraped_at"),
+    }
+    nested = venues.withColumn("record", record).withColumns(facts)
+    return nested.select("id", "venue_id", "record", complete_record(nested.columns).alias("listing"))
 
 
 def validate_venues_strict(venues: DataFrame) -> DataFrame:
-    """Check the nested listing shape against the strict schema rules.
-
-    Rules: street, city and state non-empty; coordinates present and in
-    range; category one of three (no veg-friendly); rating 0-5; price level
-    1-4; positive page position; website a valid URL; phone matching the
-    phone pattern; completeness computed elsewhere.  ``reasons`` lists each
-    failed rule in that order.
-    """
-    nested = nest_venues(venues).select("id", "venue_id", "listing")
-    lst = F.col("listing")
-    addr = lst["location"]["address"]
-    coords = lst["location"]["coordinates"]
-
-    def blank(c: Column) -> Column:
-        return F.coalesce(F.regexp_replace(c, r"(?U)\s", "") == "", F.lit(True))
-
-    rating = lst["ratings"]["overall"]
-    level = lst["pricing"]["level"]
-    website = lst["contact"]["website"]
-    phone = lst["contact"]["phone"]
-    page = lst["metadata"]["page_number"]
-    checks = [
-        F.when(blank(addr["street"]), F.lit("blank_street")),
-        F.when(blank(addr["city"]), F.lit("blank_city")),
-        F.when(blank(addr["state"]), F.lit("blank_state")),
-        F.when(
-            coords["latitude"].isNull()
-            | coords["longitude"].isNull()
-            | ~coords["latitude"].between(-90, 90)
-            | ~coords["longitude"].between(-180, 180),
-            F.lit("bad_coordinates"),
-        ),
-        F.when(~F.coalesce(lst["category"].isin(*STRICT_CATEGORIES), F.lit(False)), F.lit("bad_category")),
-        F.when(rating.isNotNull() & ~rating.between(0, 5), F.lit("bad_rating")),
-        F.when(level.isNotNull() & ~level.between(1, 4), F.lit("bad_price")),
-        F.when(page.isNotNull() & (page <= 0), F.lit("bad_position")),
-        F.when(website.isNotNull() & ~website.rlike(URL_PATTERN), F.lit("bad_url")),
-        F.when(phone.isNotNull() & ~phone.rlike(PHONE_PATTERN), F.lit("bad_phone")),
-    ]
-    reasons = F.array_compact(F.array(*checks))
-    return nested.select("id", "venue_id", reasons.alias("reasons")).withColumn("valid", F.size("reasons") == 0)
+    """Check the complete record of each stored row against the strict rules (``strict_reasons``)."""
+    nested = nest_venues(venues).select("id", "venue_id", strict_reasons(F.col("listing")).alias("reasons"))
+    return nested.withColumn("valid", F.size("reasons") == 0)
 
 
 def stored_completeness_points(venues: DataFrame) -> Column:
@@ -320,7 +257,7 @@ def select_for_detail(venues: DataFrame, queue: DataFrame, min_rating: float = 4
     )
     points = stored_completeness_points(stored)
     scored = stored.select(
-        "venue_id", "name", "city_path", F.col("rating").cast("double").alias("rating"), missing.alias("missing"),
+        "id", "venue_id", "name", "city_path", F.col("rating").cast("double").alias("rating"), missing.alias("missing"),
         points.alias("points"),
     )
     high = F.coalesce(F.col("rating") >= min_rating, F.lit(False))
@@ -332,7 +269,7 @@ def select_for_detail(venues: DataFrame, queue: DataFrame, min_rating: float = 4
         F.lit("highly rated")
     )
     chosen = joined.select(
-        "venue_id", "name", "city_path", "city_entries", "rating", "missing", reason.alias("reason")
+        "id", "venue_id", "name", "city_path", "city_entries", "rating", "missing", reason.alias("reason")
     )
     order = [F.desc_nulls_last("city_entries"), F.asc("city_path"), F.desc_nulls_last("rating"), F.asc("venue_id")]
     return global_rank(chosen, order)

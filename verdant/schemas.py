@@ -93,6 +93,10 @@ DETAIL_PAGES = _parse(
     "page_id bigint, venue_id string, url string, body string, fetched_at timestamp"
 )
 
+LISTING_PAGES = _parse(
+    "page_id bigint, full_path string, url string, page_number int, body string, fetched_at timestamp"
+)
+
 CITY_CONFIGS = _parse("config_id bigint, name string, doc string, loaded_at timestamp")
 
 TABLES: dict[str, StructType] = {
@@ -104,6 +108,9 @@ TABLES: dict[str, StructType] = {
     "run_outputs": RUN_OUTPUTS,
     "index_pages": INDEX_PAGES,
     "detail_pages": DETAIL_PAGES,
+    "listing_pages": LISTING_PAGES,
+    "venue_pages": DETAIL_PAGES,
+    "recrawls": CAPTURES,
     "city_configs": CITY_CONFIGS,
 }
 
