@@ -78,6 +78,10 @@ def test_run_log_rows(spark, scratch_dir):
         "refetched": ("completed", None, 1, 1),
     }
     assert (got["full"].city_name, got["full"].state_name, got["full"].duration_seconds) == ("Austin", "Texas", 60)
+    # loading the same captures again, and one new run, appends only that run
+    rows += run_pages("later", [1], start_id=70)
+    assert run_log_rows(captures_df(spark, rows), Outputs(scratch_dir)).count() == 6
+    assert spark.read.parquet(f"{scratch_dir}/run_logs").count() == 6
     assert got["refetched"].duration_seconds == 300
 
 

@@ -61,6 +61,11 @@ def test_capture_stream_equals_batch_load_with_restart(spark, sf01, scratch_dir)
     stream = capture_ingest.read_capture_stream(spark, live)
     got = _rows(capture_ingest.capture_stream_ingest(spark, stream, venues, state))
     assert got == want
+    runs = {r[0] for r in captures.select("run_id").distinct().collect()}
+    ingest = capture_ingest.CaptureIngest(spark, venues, state)
+    ingest.announce()  # a stop after the last batch may repeat it
+    alerts = spark.read.parquet(f"{state}/alerts/batch-*/attempt-*")
+    assert ingest.run_logs().count() == alerts.count() == alerts.select("log_id").distinct().count() == len(runs)
 
 
 def test_queue_status_stream_equals_batch(spark, sf01, odd, scratch_dir):

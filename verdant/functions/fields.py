@@ -7,7 +7,7 @@ written ``[0-9]`` because the rules accept ASCII digits only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Number patterns used by the listing profiles.
@@ -136,9 +136,15 @@ def priority(entries: Column) -> Column:
 def json_document(text: Column) -> Column:
     """VARIANT of a text that is one JSON value from start to end, else NULL.
 
-    ``try_parse_json`` stops after the first value; as the only element of an
-    array, the text cannot hide anything behind it.
+    ``try_parse_json`` stops after the first value, so the text becomes the first
+    of two elements of an array, and the second is a hash of the text.  Whatever
+    stands behind the value, even the end of an array, then shows in the elements.
+
+    Of a repeated key, the last value counts.  Spark decides that by a session
+    setting, which is made here.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(parsed, "$[1]", "bigint") == mark) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.fields import first_decimal
+from verdant.functions.fields import first_decimal, json_document
 from verdant.functions.html import descendants, text_of, with_elements
 from verdant.functions.select import Pred, any_of, attr, first, has_class
 from verdant.operators.cards import spread
@@ -36,7 +36,7 @@ def extract_json_ld(detail_pages: DataFrame) -> DataFrame:
         "page_id",
         "venue_id",
         (F.col("pos") + 1).cast("int").alias("block"),
-        F.try_parse_json(
+        json_document(
             F.substr("body", F.col("s.inner_start") + 1, F.col("s.inner_end") - F.col("s.inner_start"))
         ).alias("v"),
     )

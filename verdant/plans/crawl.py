@@ -120,10 +120,10 @@ def results_to_apply(logs: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 def run_log_rows(captures: DataFrame, out: Outputs) -> DataFrame:
-    """Log rows of all crawled runs, appended to a run-log table."""
+    """Log rows of all crawled runs; those that the run-log table lacks are appended to it."""
     marked = checkpointed(marked_pages(captures, "paged", only=SUMMARY_FIELDS))
     rows = checkpointed(run_outcomes(captures, marked, city_summary_of(marked)))
-    sinks.write_table(rows.drop("run_id"), out.path("run_logs"), mode="append")
+    sinks.append_new(rows.drop("run_id"), out.path("run_logs"), "id")
     return rows.drop("id", "workflow_id", "created_at")
 
 

@@ -22,6 +22,19 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return path
 
 
+def append_new(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the rows whose ``key`` the table at ``path`` does not hold yet; return them.
+
+    ``df`` should be materialised, as it is read again.
+    """
+    spark = df.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        df = df.join(spark.read.schema(df.schema).parquet(path).select(key), key, "left_anti").select(*df.columns)
+    write_table(df, path, mode="append")
+    return df
+
+
 def write_headed_csv(
     df: DataFrame, path: str, order: list | None = None, drop: list[str] | None = None
 ) -> str | None:
