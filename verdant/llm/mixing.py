@@ -77,10 +77,10 @@ def mixing_plan(docs: DataFrame) -> DataFrame:
     rows = checkpointed(_sized(docs).select("doc_id", "_source", "_size", "_place", "_bucket"))
     ranges = rows.groupBy("_source", "_bucket").agg(F.sum("_size").alias("_words"))
     targets = source_targets(ranges.groupBy("_source").agg(F.sum("_words").alias("_source_size")))
-    passes = F.when(F.col("_source_size") > 0, F.floor(F.col("_target") / F.col("_source_size"))).otherwise(0)
-    targets = targets.withColumn("_passes", passes).withColumn(
-        "_rest", F.round(F.col("_target") - F.col("_passes") * F.col("_source_size")).cast("long")
-    )
+    # rounded first: a rest that rounds up to the whole source is one more pass
+    words = F.round("_target").cast("long")
+    passes = F.when(F.col("_source_size") > 0, F.floor(words / F.col("_source_size"))).otherwise(0)
+    targets = targets.withColumn("_passes", passes).withColumn("_rest", words - F.col("_passes") * F.col("_source_size"))
     so_far = Window.partitionBy("_source").orderBy("_bucket")
     ends = ranges.withColumn("_end", F.sum("_words").over(so_far)).join(targets.select("_source", "_rest"), "_source")
     ends = ends.where("_end > _rest").groupBy("_source")
@@ -127,18 +127,16 @@ def with_copies(docs: DataFrame) -> DataFrame:
     of their own.  Repeated rows are drawn together.  Rows without id draw
     one common key.  A column of one of the added names is replaced.
     """
+    added = ("size", "source_size", "target", "copies")
+    # the documents' own columns wait in one, where their names meet no others
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added])
+    docs = docs.select("doc_id", "source", "text", own.alias("own"))
     plan = mixing_plan(docs)
     planned = _of_source(_sized(docs), plan, plan.count())
     extra = _drawn() | F.coalesce(_mark() == F.col("_closing"), F.lit(False))
-    helpers = ["_source", "_size", "_place", "_bucket", "_source_size", "_target", "_passes", "_last", "_cut", "_closing"]
-    return planned.withColumns(
-        {
-            "size": F.col("_size"),
-            "source_size": F.col("_source_size"),
-            "target": F.col("_target"),
-            "copies": (F.col("_passes") + F.when(extra & (F.col("_last") < BUCKETS), 1).otherwise(0)).cast("int"),
-        }
-    ).drop(*helpers)
+    copies = (F.col("_passes") + F.when(extra & (F.col("_last") < BUCKETS), 1).otherwise(0)).cast("int")
+    values = (F.col("_size"), F.col("_source_size"), F.col("_target"), copies)
+    return planned.select("own.*", *[value.alias(name) for name, value in zip(added, values)])
 
 
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:

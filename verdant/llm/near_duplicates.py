@@ -10,7 +10,8 @@ similarity of 0.75 or more; linked documents form a group, and one stays.
    bands meet; at similarity 0.75 a pair misses all of them once in 200,000.
 3. *Estimate.*  Among sets that meet, the share of equal registers, corrected
    for chance collisions of the short codes, estimates the similarity.  What
-   could be a link joins a loose group.
+   could be a link joins a loose group.  This step and the bands together lose
+   one pair in 160,000 at exactly 0.75, and next to none above 0.78.
 4. *Verify.*  Within each loose group the full shingle sets are compared.
 
 No step lists the pairs of a group.  The members of a group are linked to
@@ -104,12 +105,12 @@ def collisions(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def may_link(codes: np.ndarray, n: np.ndarray, others: np.ndarray, m: np.ndarray) -> np.ndarray:
-    """Is the estimated similarity within four standard deviations of a link?"""
+    """Is the estimated similarity within five standard deviations of a link?"""
     filled = np.count_nonzero(codes | others, axis=1)
     equal = np.count_nonzero((codes == others) & (codes != 0), axis=1)
     chance = np.minimum(collisions(n, m) * (1 - equal / filled), equal)
     least = LEAST_PERCENT / 100
-    return (equal - chance) / (filled - chance) >= least - 4 * np.sqrt(least * (1 - least) / filled)
+    return (equal - chance) / (filled - chance) >= least - 5 * np.sqrt(least * (1 - least) / filled)
 
 
 def _search(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -225,9 +226,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = checkpointed(texts.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
 
     usable = sketches.where("n > 0 and doc_id is not null")
-    firsts = usable.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    distinct = usable.join(firsts, "digest").where("doc_id = id").select("id", "n", "registers").distinct()
-    distinct = checkpointed(distinct)
+    first = F.min_by(F.struct(F.col("doc_id").alias("id"), "n", "registers"), "doc_id")
+    distinct = checkpointed(usable.groupBy("digest").agg(first.alias("first")).select("digest", "first.*"))
+    firsts = distinct.select("digest", "id")
 
     band = F.explode(model_udf(spark, None, _bands, "array<bigint>")("registers"))
     bands = distinct.select("id", band.alias("band"))

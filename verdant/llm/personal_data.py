@@ -39,13 +39,16 @@ _FORMS = {
 }
 # What a text must contain for a form to be tried at all.
 _NEEDS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+"}
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 # Words that could be identifiers: at least one digit or at sign.  Words with digits that
 # follow one another, with only a space between them, are the groups of one identifier.
 _GROUP = r"[^\x20\x09-\x0D0-9@]*+[0-9][^\x20\x09-\x0D@]*+(?![^\x20\x09-\x0D])"
 _WORD = r"[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 _CODE_LIKE = rf"(?<![^\x20\x09-\x0D])(?:{_GROUP}(?:(?<![,;:.!?])\x20{_GROUP})*+|{_WORD})"
 _MARK = "\x01"
+# Pieces of a text that are measured together; an even number.
+RUN = 256
+_MATCHES = "array<struct<start:int,end:int,value:string,before:string>>"
 _SPANS = "array<struct<kind:int,start:int,end:int>>"
 _KNOWN = "array<struct<kind:int,start:int,end:int,value:string>>"
 
@@ -80,10 +83,17 @@ def _valid_match(kind: str, match: Column) -> Column:
 
 
 def _matches(text: Column, form: str) -> Column:
-    """Matches of a form from left to right: start and end in characters, value, and the text before."""
+    """Matches of a form from left to right: start and end in characters, value, and the text before.
+
+    Pieces outside and inside of matches alternate.  They are measured in runs,
+    as one growing list of all finds would be copied for each of them.
+    """
     pieces = F.split(F.regexp_replace(text, form, f"{_MARK}$0{_MARK}"), _MARK)
-    empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    begin = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), empty.alias("found"))
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / RUN)), lambda i: F.slice(pieces, (i * RUN + 1).cast("int"), RUN))
+    empty = F.array().cast(_MATCHES)
+
+    def length(run):
+        return F.aggregate(run, F.lit(0), lambda n, piece: n + F.length(piece))
 
     def step(s, piece):
         end = s["at"] + F.length(piece)
@@ -95,7 +105,16 @@ def _matches(text: Column, form: str) -> Column:
             F.when(s["inside"], F.concat(s["found"], F.array(match))).otherwise(s["found"]).alias("found"),
         )
 
-    return F.aggregate(pieces, begin, step, lambda s: s["found"])
+    def found_in(run, at):
+        # a run holds an even number of pieces, so each begins outside of a match
+        begin = F.struct(at.alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), empty.alias("found"))
+        return F.aggregate(run, begin, step, lambda s: s["found"])
+
+    def next_run(s, run):
+        return F.struct((s["at"] + length(run)).alias("at"), F.concat(s["found"], F.array(found_in(run, s["at"]))).alias("found"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_MATCHES}>").alias("found"))
+    return F.flatten(F.aggregate(runs, begin, next_run, lambda s: s["found"]))
 
 
 def _span(number: int, match: Column) -> Column:
@@ -140,11 +159,12 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     # the mark stands in no identifier, so in texts that contain it another control character does as well
     text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), _MARK, "\x02")
     codes = F.when(text.rlike("[0-9@]"), _matches(text, _CODE_LIKE))
-    nearest = r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$"
+    # read backwards, so that the nearest word is found without a search through all before it
+    nearest = r"^[\x20\x09-\x0D]++([^\x20\x09-\x0D]++)"
     mentions = F.transform(
         codes,
         lambda m: F.struct(
-            F.lower(F.regexp_extract(F.right(m["before"], F.lit(40)), nearest, 1)).alias("pattern"),
+            F.lower(F.reverse(F.regexp_extract(F.reverse(m["before"]), nearest, 1))).alias("pattern"),
             F.regexp_replace(m["value"], "[^A-Za-z0-9@]+$", "").alias("instance"),
             m["start"].alias("start"),
         ),

@@ -291,9 +291,11 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     found = with_secrets(docs, fit_tagger(sample_texts(docs)))
     kinds = F.transform("secrets", lambda s: s["kind"])
+    *known, tagged = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select(
         "doc_id",
-        *[(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS],
+        *known,
         F.sha2(_joined(F.filter("secrets", lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"),
         _joined(F.col("secrets")).alias("spans"),
+        tagged,
     )
