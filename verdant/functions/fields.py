@@ -1,7 +1,7 @@
 """Field rules as Column expressions: numbers, coordinates, names, tags, slugs.
 
 All of these are built-in Spark functions (regexp, try_cast, transform), so
-they run inside whole-stage codegen with no Python.  Digit classes are
+they run without Python.  Digit classes are
 written ``[0-9]`` because the rules accept ASCII digits only.
 """
 

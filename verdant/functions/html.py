@@ -6,7 +6,7 @@ has no HTML parser, so a small standard-library walker runs inside
 ``mapInArrow`` and turns each page into an array of element structs.  Every
 selector, profile and field rule is then an ordinary Column expression over
 that array (``filter``, ``exists``, ``try_element_at``), so the Python part
-stays a tokenizer and the rules stay declarative and inside codegen.
+stays a tokenizer and the rules stay declarative.
 
 Element fields:
 
