@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from verdant.operators.queue import apply_status_events
 from verdant.plans.crawl import Outputs, listing_crawl_load
 from verdant.sources.tables import read_table
-from verdant.streaming import capture_ingest, queue_status, run_health
+from verdant.streaming import batches, capture_ingest, queue_status, run_health
 
 
 def _rows(df):
@@ -54,11 +54,11 @@ def test_capture_stream_equals_batch_load_with_restart(spark, sf01, scratch_dir)
     for path in staged[:3]:
         shutil.copy(path, live)
     state = f"{scratch_dir}/state"
-    stream = capture_ingest.read_capture_stream(spark, live)
+    stream = capture_ingest.read_capture_stream(spark, live, files_per_batch=1)
     capture_ingest.capture_stream_ingest(spark, stream, venues, state)
     for path in staged[3:]:
         shutil.copy(path, live)
-    stream = capture_ingest.read_capture_stream(spark, live)
+    stream = capture_ingest.read_capture_stream(spark, live, files_per_batch=1)
     got = _rows(capture_ingest.capture_stream_ingest(spark, stream, venues, state))
     assert got == want
     runs = {r[0] for r in captures.select("run_id").distinct().collect()}
@@ -75,7 +75,7 @@ def test_queue_status_stream_equals_batch(spark, sf01, odd, scratch_dir):
         want = _rows(apply_status_events(events, queue).drop("events_applied"))
         folder = f"{scratch_dir}/events{i}"
         _split(events, folder, 4, seed=11)
-        stream = queue_status.read_event_stream(spark, folder)
+        stream = queue_status.read_event_stream(spark, folder, files_per_batch=1)
         got = _rows(queue_status.queue_status_stream(spark, stream, queue, f"{scratch_dir}/qs{i}"))
         assert got == want
 
@@ -90,6 +90,43 @@ def test_run_health_stream_equals_batch(spark, sf01, scratch_dir):
     for i in range(4):
         chunk = rows[i * len(rows) // 4 : (i + 1) * len(rows) // 4]
         _write_file(logs, chunk, f"{folder}/part-{i:03d}.parquet")
-    stream = run_health.read_log_stream(spark, folder)
+    stream = run_health.read_log_stream(spark, folder, files_per_batch=1)
     got = _rows(run_health.run_health_stream(spark, stream, f"{scratch_dir}/health"))
     assert got == want
+
+
+def test_spans_cover_every_batch_once_with_few_folders():
+    assert batches.spans(0) == []
+    for count in (1, 9, 10, 11, 99, 100, 237, 1000, 4321):
+        held = [n for level, at in batches.spans(count) for n in range(at * 10**level, (at + 1) * 10**level)]
+        assert held == list(range(count))
+        assert len(batches.spans(count)) == sum(map(int, str(count)))
+
+
+def test_merged_batches_read_like_single_ones(spark, scratch_dir):
+    schema = "k string, n int"
+    assert batches.read_committed(spark, f"{scratch_dir}/none", schema).count() == 0
+    for name, key in (("all", None), ("latest", "k")):
+        root = f"{scratch_dir}/{name}"
+        for n in range(12):
+            frame = spark.createDataFrame([("same", n), (f"only {n}", n)], schema).coalesce(1)
+            batches.write_batch(frame, root, n, key=key, sort="k")
+            batches.write_batch(frame, root, n, key=key, sort="k")  # a replay
+            assert batches.batch_count(spark, root) == n + 1
+        rows = batches.read_committed(spark, root, schema)
+        assert len({os.path.dirname(f) for f in rows.inputFiles()}) == 3
+        # merging keeps the number of the batch that wrote a row
+        assert all(r.n == r.batch_id for r in rows.collect())
+        assert rows.count() == (24 if key is None else 15)
+        latest = {r.k: r.n for r in batches.latest_per_key(rows, "k").collect()}
+        assert latest == {"same": 11} | {f"only {n}": n for n in range(12)}
+
+
+def test_a_missing_merge_is_read_from_its_batches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED", 100)  # as if each merge had been stopped
+    frame = spark.createDataFrame([("a", 1)], "k string, n int").coalesce(1)
+    for n in range(11):
+        batches.write_batch(frame, scratch_dir, n)
+    monkeypatch.setattr(batches, "MERGED", 10)
+    rows = batches.read_committed(spark, scratch_dir, "k string, n int")
+    assert sorted(r.batch_id for r in rows.collect()) == list(range(11))

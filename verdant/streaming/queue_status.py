@@ -18,16 +18,11 @@ from verdant.operators.queue import (
     valid_status_events,
 )
 from verdant.schemas import STATUS_EVENTS
-from verdant.streaming.batches import latest_per_key, read_committed, write_batch
+from verdant.streaming.batches import latest_per_key, read_committed, read_files, write_batch
 
 
-def read_event_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(STATUS_EVENTS)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_event_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    return read_files(spark, STATUS_EVENTS, folder, glob, files_per_batch)
 
 
 def run_queue_status_stream(events: DataFrame, state_dir: str) -> None:
@@ -36,7 +31,7 @@ def run_queue_status_stream(events: DataFrame, state_dir: str) -> None:
     updates = f"{state_dir}/updates"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates, batch_id)
+        write_batch(batch, updates, batch_id, key="full_path")
 
     query = (
         aggregates.writeStream.outputMode("update")

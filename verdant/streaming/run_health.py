@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.schemas import RUN_LOGS
-from verdant.streaming.batches import latest_per_key, read_committed, write_batch
+from verdant.streaming.batches import latest_per_key, read_committed, read_files, write_batch
 
 WINDOW = "24 hours"
 SLIDE = "1 hour"
@@ -32,13 +32,8 @@ def health_windows(logs: DataFrame) -> DataFrame:
     )
 
 
-def read_log_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(RUN_LOGS)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_log_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    return read_files(spark, RUN_LOGS, folder, glob, files_per_batch)
 
 
 def run_health_stream(spark: SparkSession, logs: DataFrame, state_dir: str) -> DataFrame:
@@ -47,7 +42,7 @@ def run_health_stream(spark: SparkSession, logs: DataFrame, state_dir: str) -> D
     updates = f"{state_dir}/updates"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates, batch_id)
+        write_batch(batch, updates, batch_id, key="window_start")
 
     query = (
         windows.writeStream.outputMode("update")
