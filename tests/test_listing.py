@@ -231,3 +231,21 @@ def test_many_copies_of_one_capture_collapse_before_the_shuffle(spark):
     assert sum(1 for r in parsed if r.capture_id == 1) <= 8
     summary = city_summary(df).collect()[0]
     assert (summary.total_restaurants, summary.pages_scraped) == (2, 1)
+
+
+def test_only_repeated_captures_are_shuffled_with_their_bodies(spark, monkeypatch):
+    from verdant.sources import envelopes
+
+    ids = [1, 2, 2, 2, None, None, 3]
+    captures = spark.createDataFrame([(i, f"body {i}") for i in ids], "capture_id bigint, body string")
+    want = [(1, "body 1"), (2, "body 2"), (3, "body 3"), (None, "body None")]
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: (r[0] is None, r[0]))
+
+    assert rows(envelopes.distinct_captures(captures)) == want
+    single = captures.where("capture_id <> 2")
+    assert envelopes.distinct_captures(single) is single
+    monkeypatch.setattr(envelopes, "REPEATED_IDS", 1)
+    assert rows(envelopes.distinct_captures(captures)) == want
+    assert rows(envelopes.distinct_captures(captures.limit(0))) == []

@@ -50,7 +50,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored listing response decoded to page HTML, a more-pages flag and an error category."""
-    return envelopes.distinct_pages(envelopes.decode_envelopes(_t(spark, tables_dir, "captures")))
+    return envelopes.decode_envelopes(envelopes.distinct_captures(_t(spark, tables_dir, "captures")))
 
 
 def explode_cards(spark: SparkSession, tables_dir: str) -> DataFrame:

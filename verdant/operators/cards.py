@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions.html import descendants, with_elements, with_texts
 from verdant.functions.select import Pred, attr, has_attr, has_class, tag_is
-from verdant.sources.envelopes import decode_envelopes
+from verdant.sources.envelopes import decode_envelopes, distinct_captures
 
 # Card selectors.
 LISTING_CARD = tag_is("div", "venue-list-item")
@@ -115,15 +115,13 @@ def explode_cards(captures: DataFrame) -> DataFrame:
     """One row per ``div.venue-list-item`` card on each decoded page, in document order.
 
     Columns: capture_id, position, data_id, data_type, card_html.  Repeated
-    deliveries of a capture are removed on the narrow card rows, not on the
-    page bodies, so the dedup shuffle moves small rows.
+    deliveries of a capture are removed before parsing, so card HTML is not shuffled.
     """
-    rows = explode_card_rows(parse_listing_pages(captures))
-    out = rows.select(
+    rows = explode_card_rows(parse_listing_pages(distinct_captures(captures)))
+    return rows.select(
         "capture_id",
         F.col("position").cast("int").alias("position"),
         card_attr("data-id").alias("data_id"),
         card_attr("data-type").alias("data_type"),
         "card_html",
     )
-    return out.dropDuplicates(["capture_id", "position"])

@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdant.functions.fields import json_document
+from verdant.settings import checkpointed
 
 _BLANK = r"(?U)^\s*$"
+# Ids of repeated captures that are sent to every task at most (8 MB).
+REPEATED_IDS = 1_000_000
 
 
 def _kind(v: Column) -> Column:
@@ -78,7 +81,7 @@ def _envelope_columns(df: DataFrame) -> DataFrame:
 
 
 def decode_envelopes(captures: DataFrame) -> DataFrame:
-    """One decoded row per stored response (copies are kept; see ``distinct_pages``).
+    """One decoded row per stored response (copies are kept; see ``distinct_captures``).
 
     Columns: capture_id, run_id, full_path, page_number, fetched_at, html,
     has_next, error.  Narrow: no shuffle.
@@ -89,9 +92,23 @@ def decode_envelopes(captures: DataFrame) -> DataFrame:
     )
 
 
-def distinct_pages(decoded: DataFrame) -> DataFrame:
-    """One row per capture_id: repeated deliveries of a capture are identical rows."""
-    return decoded.dropDuplicates(["capture_id"])
+def distinct_captures(captures: DataFrame) -> DataFrame:
+    """One row per capture_id: repeated deliveries of a capture are identical rows.
+
+    The ids alone tell which captures were delivered again, so only those are
+    shuffled with their bodies; all others stay in the tasks that scan them.
+    Runs that count at once.  With more than ``REPEATED_IDS`` repeated ids,
+    which would be too many to send to every task, all rows are shuffled.
+    """
+    repeated = checkpointed(captures.groupBy(F.col("capture_id").alias("_repeated")).count().where("count > 1").select("_repeated"))
+    found = repeated.count()
+    if not found:
+        return captures
+    if found > REPEATED_IDS:
+        return captures.dropDuplicates(["capture_id"])
+    same = F.col("capture_id").eqNullSafe(F.col("_repeated"))
+    once = captures.join(F.broadcast(repeated), same, "left_anti")
+    return once.unionByName(captures.join(F.broadcast(repeated), same, "left_semi").dropDuplicates(["capture_id"]))
 
 
 # The decoding rules in SQL, for checking this module's result with another engine.
