@@ -14,7 +14,7 @@ version it gives is reported, whether or not it allows later ones.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -171,14 +171,13 @@ def known_sentences(text: str) -> list[tuple[str, int, int]]:
         while m:
             found.append((m.start(), m.end(), f"notice:{_named(m, names)}"))
             m = _ALSO.match(whole, m.end())
-    out = []
+    out, stops = [], [i for i, word in enumerate(plain) if word == "."]
     for start, end, name in sorted(found):
         first, last = (max(bisect_right(places, x) - 1, 0) for x in (start + (whole[start] == " "), end - 1))
         line = text.rfind("\n", 0, pieces[first].start()) + 1
-        while first and plain[first - 1] != ".":
-            first -= 1
-        while last + 1 < len(plain) and plain[last + 1] != ".":
-            last += 1
+        before, after = bisect_left(stops, first), bisect_right(stops, last)
+        first = stops[before - 1] + 1 if before else 0
+        last = (stops[after] if after < len(stops) else len(plain)) - 1
         a = max(line, pieces[first - 1].end() if first else 0)
         b = pieces[last + 1].start() if last + 1 < len(plain) else len(text)
         out.append((name, b - len(text[a:b].lstrip()), a + len(text[a:b].rstrip())))
