@@ -18,7 +18,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Col
 
     The documents are picked by a hash of their ids, so reruns agree.  Only
     ids are ranked; the texts are then read by a join with those few ids,
-    whose number ``per_class`` bounds.  Unlabelled documents take no part.
+    whose number ``per_class`` bounds.  Of rows that repeat an id, one text is
+    taken.  Unlabelled documents take no part.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).where(allowed)
     known = known.groupBy("doc_id").agg(F.max(label).alias("label"))
@@ -27,4 +28,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Col
         [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)],
     )
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(picked), "doc_id")
-    return [(r.text or "", r.label) for r in sorted(rows.collect(), key=lambda r: (r.doc_id, r.text or ""))]
+    rows = rows.groupBy("doc_id", "label").agg(F.min("text").alias("text")).collect()
+    return [(r.text or "", r.label) for r in sorted(rows, key=lambda r: r.doc_id)]

@@ -11,6 +11,8 @@ patterns do not cover.  Its spans are added; the patterns' spans always stay.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -170,33 +172,35 @@ class SecretTagger:
         """All spans of every text, as structs of kind, start and end."""
         out = []
         for run in text_runs(texts):
-            strings = run.to_pylist()
-            spans = [[s[:3] for s in known_secrets(t)] for t in strings]
+            spans = [sorted((s[:3] for s in known_secrets(t)), key=lambda s: s[1]) for t in run.to_pylist()]
+            starts = [[s[1] for s in found] for found in spans]
+            # how far the known secrets up to each one reach
+            reach = [list(accumulate((s[2] for s in found), max)) for found in spans]
             for r, start, end in self._tagged(run) if self.ready else ():
-                raw = strings[r].encode()
-                a = len(raw[:start].decode())
-                b = a + len(raw[start:end].decode())
-                if not any(s[1] < b and a < s[2] for s in spans[r]):
-                    spans[r].append(("tagged", a, b))
+                earlier = bisect_left(starts[r], end)
+                if not earlier or reach[r][earlier - 1] <= start:
+                    spans[r].append(("tagged", start, end))
             for found in spans:
                 found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
             out += [[dict(zip(("kind", "start", "end"), s)) for s in found] for found in spans]
         return pa.array(out, _SPANS)
 
     def _tagged(self, run: pa.Array):
-        """(text, first byte, last byte) of each tagged secret of a run."""
+        """(text, start, end) of each tagged secret of a run, in characters; they do not overlap."""
         words = split_words(run, _BETWEEN_TOKENS)
         tags = self.best_tags(token_features(run, words))
         row = words.row
+        # characters before each byte: all bytes but those that continue one
+        chars = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
         inside = np.flatnonzero(tags != _OUTSIDE)
         starts = [i for i in inside if tags[i] == _BEGIN or i == 0 or tags[i - 1] == _OUTSIDE or row[i - 1] != row[i]]
         for i in starts:
             j = i + 1
             while j < len(tags) and tags[j] == _INSIDE and row[j] == row[i]:
                 j += 1
-            at = words.text_at[row[i]]
+            at = chars[words.text_at[row[i]]]
             if words.end[j - 1] - words.start[i] >= _LEAST_LENGTH:
-                yield int(row[i]), int(words.start[i] - at), int(words.end[j - 1] - at)
+                yield int(row[i]), int(chars[words.start[i]] - at), int(chars[words.end[j - 1]] - at)
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -236,7 +240,7 @@ def sample_texts(docs: DataFrame, count: int = SAMPLE_DOCUMENTS, with_secrets: i
     """Texts of up to ``count`` documents without known secrets and ``with_secrets`` others.
 
     All documents are searched, so rare secrets are in the sample too.  The
-    documents are picked by a hash of their ids.
+    documents are picked by a hash of their ids; of rows that repeat an id, one text is taken.
     """
     holds = F.coalesce(F.col("text").cast("string").rlike(_HOLDS_SECRET), F.lit(False))
     known = docs.where("doc_id is not null").groupBy("doc_id").agg(F.max(holds).alias("holds"))
@@ -245,8 +249,9 @@ def sample_texts(docs: DataFrame, count: int = SAMPLE_DOCUMENTS, with_secrets: i
     known = checkpointed(known.select("holds", order.alias("id")))
     first = [known.where(F.col("holds") == k).orderBy("id").limit(n) for k, n in ((False, count), (True, with_secrets))]
     ids = first[0].unionAll(first[1]).select("id.doc_id")
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(ids), "doc_id").collect()
-    return [r.text or "" for r in sorted(rows, key=lambda r: (r.doc_id, r.text or ""))]
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(ids), "doc_id")
+    rows = rows.groupBy("doc_id").agg(F.min("text").alias("text")).collect()
+    return [r.text or "" for r in sorted(rows, key=lambda r: r.doc_id)]
 
 
 def with_secrets(docs: DataFrame, tagger: SecretTagger, into: str = "secrets") -> DataFrame:
