@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from verdant.llm import contamination, mixing, near_duplicates, perplexity, personal_data, quality
-from verdant.llm import secret_scan, toxicity, vector_search
+from verdant.llm import samples, secret_scan, toxicity, vector_search
 
 SPACES = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -179,6 +179,25 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert len(got) == 35
 
 
+def test_classes_by_length_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 40)
+    rng = np.random.default_rng(2)
+    # lengths from 1 to 400, a hundred equal vectors, and queries without any long neighbour
+    table = {i: np.floor(rng.normal(size=6) * (1 + i)) for i in range(400)}
+    table |= {i: table[150] for i in range(1000, 1100)}
+    vectors = spark.createDataFrame([(i, [int(x) for x in v]) for i, v in table.items()], "vec_id bigint, v array<bigint>")
+    searched = []
+    search = vector_search._search
+    monkeypatch.setattr(vector_search, "_search", lambda queries, *rest: searched.append(queries) or search(queries, *rest))
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_products(vectors, F.col("vec_id") % 50 == 0).collect()}
+    for q in (i for i in table if i % 50 == 0):
+        best = sorted((-int(v @ table[q]), i) for i, v in table.items() if i != q)[:5]
+        assert [got[q, k + 1] for k in range(5)] == [(i, -s) for s, i in best]
+    assert len(got) == 5 * 10
+    sent = [r[0] for r in searched[1].select(F.size("classes")).collect()]
+    assert min(sent) < max(sent)  # classes of short vectors are ruled out for some queries
+
+
 def test_language_scores_equal_counts(spark, rows, monkeypatch):
     monkeypatch.setattr(perplexity, "NEAR_WORDS", 120)
     docs = frame(spark, rows)
@@ -238,3 +257,10 @@ def test_digest_formats(spark, tmp_path):
     frame(spark, [(1, "mail a@b.co", "s"), (2, None, None)]).write.parquet(f"{tmp_path}/documents.parquet")
     rows = {r.doc_id: r for r in personal_data.personal_data_report(spark, str(tmp_path)).collect()}
     assert rows[1].base_sha256 == hashlib.sha256(b"email:5:11").hexdigest() and rows[2].spans == ""
+
+
+def test_samples_take_one_text_of_each_id(spark):
+    docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, None), (2, None), (3, "c")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (3, None)], "doc_id bigint, toxic int")
+    assert samples.labelled_sample(docs, labels, "toxic", F.lit(True), 10) == [("a", 1), ("", 0)]
+    assert secret_scan.sample_texts(docs) == ["a", "", "c"]
