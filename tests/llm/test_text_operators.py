@@ -77,6 +77,21 @@ def test_large_groups_are_tiled(spark, rows, monkeypatch):
     assert sorted(map(tuple, near_duplicates.duplicate_groups(frame(spark, rows[:-1])).collect())) == want
 
 
+def test_short_texts_meet_only_similar_ones():
+    rng = random.Random(5)
+    # made-up texts of 24 words; every second one differs from the one before in its last word only
+    texts = [[str(rng.randrange(10**6)) for _ in range(24)] for _ in range(3000)]
+    texts = [" ".join(t) for text in texts for t in (text, [*text[:-1], "end"])]
+    codes = pa.array([near_duplicates.registers(s).tobytes() for s in near_duplicates.shingle_sets(pa.array(texts))])
+    bands = near_duplicates._bands(None, codes).to_pylist()
+    assert all(set(a) & set(b) for a, b in zip(bands[::2], bands[1::2]))
+    meetings = {}
+    for i, keys in enumerate(bands):
+        for key in keys:
+            meetings.setdefault(key, set()).add(i // 2)
+    assert not [m for m in meetings.values() if len(m) > 1]
+
+
 @pytest.mark.parametrize("block", [contamination.BLOCK_WINDOWS, 10])
 def test_contamination_equals_window_search(spark, rows, block, monkeypatch):
     monkeypatch.setattr(contamination, "BLOCK_WINDOWS", block)

@@ -6,8 +6,9 @@ similarity of 0.75 or more; linked documents form a group, and one stays.
 1. *Sketch.*  A set's hashes fall into 128 buckets; each keeps the smallest
    as a leading-zero count and ten mantissa bits.  Equal sets are folded into
    one representative, so any number of exact copies costs one row.
-2. *Band.*  Four registers form a band.  Sets that agree in one of the 32
-   bands meet; at similarity 0.75 a pair misses all of them once in 200,000.
+2. *Band.*  Four registers form a band, where empty buckets borrow the register
+   of a filled one.  Sets that agree in one of the 32 bands meet; at similarity
+   0.75 a pair misses all of them once in 200,000, however short its texts.
 3. *Estimate.*  Among sets that meet, the share of equal registers, corrected
    for chance collisions of the short codes, estimates the similarity.  What
    could be a link joins a loose group.  This step and the bands together lose
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from verdant.llm.components import connected
 from verdant.llm.shared import model_udf
-from verdant.llm.words import WHITE_SPACE, sequence_hashes, split_words, text_runs, word_hashes
+from verdant.llm.words import WHITE_SPACE, mix, sequence_hashes, split_words, text_runs, word_hashes
 from verdant.settings import checkpointed
 
 SHINGLE = 5
@@ -45,6 +46,9 @@ _VALUE_BITS = 57
 TILE_ROWS = 4096
 TILE_SHINGLES = 1_000_000
 
+# For each bucket all buckets in an order of its own: the first filled one lends its register.
+_LENDERS = np.argsort(mix(np.arange(1, BUCKETS**2 + 1, dtype=np.uint64)).reshape(BUCKETS, -1), axis=1)
+
 _SKETCH = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("registers", pa.binary())])
 
 
@@ -89,11 +93,24 @@ def _sketch(_: None, texts: pa.Array) -> pa.Array:
 
 
 def _bands(_: None, codes: pa.Array) -> pa.Array:
-    """Keys of the bands that are not empty."""
-    packed = np.frombuffer(b"".join(codes.to_pylist()), np.uint64).reshape(len(codes), -1)
-    number = np.arange(packed.shape[1], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    keys = ((packed ^ (packed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + number).view(np.int64)
-    return pa.array([k[p != 0] for k, p in zip(keys, packed)], pa.list_(pa.int64()))
+    """Keys of all bands of sets that are not empty.
+
+    An empty bucket borrows the register of a filled one.  Otherwise the
+    bands of a short text would hold one or two registers, and all short texts
+    with a shingle in common, or none, would meet.
+    """
+    own = np.frombuffer(b"".join(codes.to_pylist()), np.uint16).reshape(-1, BUCKETS)
+    lender = np.tile(np.arange(BUCKETS), (len(own), 1))
+    row, bucket = np.nonzero(own == 0)
+    for choice in _LENDERS.T:
+        filled = own[row, choice[bucket]] > 0
+        lender[row[filled], bucket[filled]] = choice[bucket[filled]]
+        row, bucket = row[~filled], bucket[~filled]
+    lent = (np.take_along_axis(own, lender, axis=1) + (lender << 16)).astype(np.uint64).reshape(len(own), -1, BAND)
+    keys = np.tile(np.arange(lent.shape[1], dtype=np.uint64), (len(own), 1))
+    for place in range(BAND):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + lent[:, :, place])
+    return pa.array(list(keys.view(np.int64)), pa.list_(pa.int64()))
 
 
 def collisions(a: np.ndarray, b: np.ndarray) -> np.ndarray:
