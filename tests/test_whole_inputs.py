@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from verdant import jobs
+from verdant.functions import html
 from verdant.functions.fields import json_document
-from verdant.functions.html import walk
 from verdant.operators.markup import match_context
 
 
@@ -18,7 +21,7 @@ def test_json_document_judges_the_whole_text(spark):
 
 
 def test_bad_declaration_keeps_the_page():
-    elements, texts = walk("<div>one</div><![x[ y ]]><p>two</p>")
+    elements, texts = html.walk("<div>one</div><![x[ y ]]><p>two</p>")
     assert [e["tag"] for e in elements] == ["div", "p"]
     assert texts[0] == "one" and texts[-1] == "two"
 
@@ -38,3 +41,23 @@ def test_health_stream_reads_a_folder_of_parts(spark, sf001, scratch_dir):
     from_folder = {tuple(r) for r in jobs.run_health_stream(spark, f"{scratch_dir}/tables").collect()}
     assert from_file and len(from_file) == len(from_folder)
     assert {r[:4] for r in from_file} == {r[:4] for r in from_folder}
+
+
+def test_pages_are_walked_in_slices_of_bounded_size():
+    pages = pa.array(["<p>x</p>" * 20_000, None, "", *["<p>y</p>" * 8_000] * 30])
+    batch = pa.RecordBatch.from_arrays([pages], names=["html"])
+    parts = [part.column(0).to_pylist() for part in html._slices(batch, pages)]
+    assert [page for part in parts for page in part] == pages.to_pylist()
+    assert max(sum(len(page or "") for page in part[:-1]) for part in parts) < html._SLICE_BYTES
+    assert len(parts) > 2
+
+
+def test_plain_tags_are_read_as_the_tokenizer_reads_them(monkeypatch):
+    page = (
+        '<DIV CLASS="a  b">x\n</DIV ><p id="1" id="2">y<title a="b"><b>q</title><script a="1"><b x="y"></b></script>'
+        '<a href="\n>">l</a><a HREF="?a=1&amp;b">m</A></k><br/><img alt=x><i title>z</i><!-- <u a="b"> --><em lang="de">'
+    )
+    plain = html.walk(page)
+    monkeypatch.setattr(html, "_PLAIN_TAG", re.compile("(?!)"))
+    monkeypatch.setattr(html, "_PLAIN_END_TAG", re.compile("(?!)"))
+    assert html.walk(page) == plain
