@@ -228,3 +228,13 @@ def test_trial_selector_sets(spark):
         (2, "flags", 1, ".card-listing", "5", "Restaurant 1", None, 4.5, True, False, False),
         (2, "minimal", 1, ".card-listing", "5", "Unknown Restaurant 1", None, None, None, None, None),
     }
+
+
+def test_trial_selector_sets_share_one_walk(spark):
+    from helpers import capture_row, captures_df, nested_body
+
+    captures = captures_df(spark, [capture_row(1, "r", 1, nested_body('<div class="venue-card"><h4><a>A</a></h4></div>', None))])
+    found = extract_venues_trials(captures)
+    assert [(r.profile, r.selector, r.name) for r in found.collect()] == [("minimal", ".venue-card", "A")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
