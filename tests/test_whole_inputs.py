@@ -61,3 +61,18 @@ def test_plain_tags_are_read_as_the_tokenizer_reads_them(monkeypatch):
     monkeypatch.setattr(html, "_PLAIN_TAG", re.compile("(?!)"))
     monkeypatch.setattr(html, "_PLAIN_END_TAG", re.compile("(?!)"))
     assert html.walk(page) == plain
+
+
+def test_a_run_of_plain_tags_is_read_at_once(monkeypatch):
+    starts = []
+    monkeypatch.setattr(html._Walker, "parse_starttag", lambda self, i, read=html._Walker.parse_starttag: starts.append(i) or read(self, i))
+    elements, texts = html.walk('<ul class="a b">' + "<li>x &amp; y</li>" * 500 + "<li title='t'>z</li></ul>")
+    assert len(elements) == 502 and texts == ["x & y"] * 500 + ["z"]
+    assert elements[0]["last"] == 501 and elements[501]["path"] == [0] and elements[0]["t1"] == 501
+    assert len(starts) == 2  # only the tag in single quotes ends the run
+
+
+def test_element_tables_keep_missing_and_empty_pages():
+    tables = html._element_tables([None, html._walked(""), html._walked('<p id="1">x</p>'), None]).to_pylist()
+    assert tables[0] is None and tables[1] == [] and tables[3] is None
+    assert tables[2][0]["attrs"] == [("id", "1")] and tables[2][0]["inner_end"] == 11
