@@ -212,6 +212,31 @@ def test_saved_page_files_merge_into_the_table(spark, tmp_path):
     assert sorted(stored.collect(), key=str) == sorted(spark.read.parquet(again.path("venues")).collect(), key=str)
 
 
+def test_page_keys_may_share_a_folder(spark, tmp_path):
+    for name in ("page=3_12_1704880000000000", "page=__"):
+        folder = tmp_path / f"full_path={CITY.replace('/', '%2F')}" / name
+        folder.mkdir(parents=True)
+        (folder / "page.html").write_text("<p>made up</p>", encoding="utf-8")
+    got = read_saved_pages(spark, f"{tmp_path}").orderBy("page_id").collect()
+    assert [(r.full_path, r.page_number, r.page_id) for r in got] == [(CITY, None, None), (CITY, 3, 12)]
+    assert got[0].fetched_at is None and got[1].fetched_at.timestamp() == 1704880000
+
+
+def test_many_small_pages_are_read_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for k in range(16 * cores):
+        (tmp_path / f"page={k}_{k}_0").mkdir()
+        (tmp_path / f"page={k}_{k}_0" / "page.html").write_text("<p>made up</p>", encoding="utf-8")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", 1)  # one file per task
+        pages = read_saved_pages(spark, f"{tmp_path}")
+        assert pages.rdd.getNumPartitions() == 2 * cores
+        assert sorted(r.page_id for r in pages.collect()) == list(range(16 * cores))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_trial_selector_sets(spark):
     from helpers import capture_row, captures_df, nested_body
 
